@@ -14,8 +14,10 @@ from courtcast.spec import CATEGORICAL, DATE, RANKER, ROW_ID, SPLIT_DATE, TARGET
 SPLIT_RULES = ("before", "through")
 
 
-def cutoff_day(cutoff: str) -> Column:
-    return F.lit(cutoff).cast("date").cast("timestamp_ntz")
+def cutoff_day(cutoff: str | Column) -> Column:
+    """Midnight of a ``YYYY-MM-DD`` cutoff (text or text column) as TIMESTAMP_NTZ."""
+    text = F.lit(cutoff) if isinstance(cutoff, str) else cutoff
+    return text.cast("date").cast("timestamp_ntz")
 
 
 def is_train(rule: str = "before", cutoff: str = SPLIT_DATE, col: str = DATE) -> Column:

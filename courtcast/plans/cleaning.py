@@ -184,7 +184,7 @@ def ingest_game_log_job(
     The read fails if a declared column is missing. Both tables are replaced on a rerun.
     """
     typed, quarantined = cleaning.type_game_log(scan_game_log(spark, base_dir))
-    suffix = _source_suffix(base_dir)
+    suffix = source_tag(base_dir)
     write_table(quarantined, f"game_log_quarantine_{suffix}", database)
     return write_table(typed, f"game_log_typed_{suffix}", database)
 
@@ -210,10 +210,10 @@ def upsert_game_log_job(
 ) -> DataFrame:
     """Merge the log's re-scraped copies into a per-source target table; return the target."""
     raw = scan_game_log(spark, base_dir)
-    return merge_latest_versions(spark, raw, f"game_log_latest_{_source_suffix(base_dir)}", database)
+    return merge_latest_versions(spark, raw, f"game_log_latest_{source_tag(base_dir)}", database)
 
 
-def _source_suffix(base_dir: str) -> str:
+def source_tag(base_dir: str) -> str:
     """A short stable tag of a source folder, so tables built from different sources never mix."""
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:10]
 

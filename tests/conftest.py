@@ -9,8 +9,10 @@ import math
 import os
 import tempfile
 
+import datetime as dt
+from dataclasses import dataclass
+
 import duckdb
-import pandas as pd
 import pytest
 
 from courtcast.session import local_session
@@ -58,44 +60,65 @@ def spark():
     session.stop()
 
 
-def duck_query(base_dir: str, sql: str) -> pd.DataFrame:
+@dataclass
+class Result:
+    columns: list[str]
+    rows: list[tuple]
+
+
+def duck_query(base_dir: str, sql: str) -> Result:
     """Run ``sql`` in DuckDB with each table of ``base_dir`` registered as a view."""
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
-
-
-def _normalise(pdf: pd.DataFrame, digits: int) -> list[tuple]:
-    def cell(v):
-        if v is None or v is pd.NaT:
-            return ("null",)
-        if isinstance(v, float):
-            if math.isnan(v):
-                return ("nan",)
-            return ("num", round(v, digits) + 0.0)
-        if isinstance(v, (int,)) and not isinstance(v, bool):
-            return ("num", float(v))
-        if isinstance(v, pd.Timestamp):
-            return ("ts", v.isoformat())
-        try:
-            if pd.isna(v):
-                return ("null",)
-        except (TypeError, ValueError):
-            pass
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return Result(columns, cur.fetchall())
+
+
+def _cell(v):
+    if v is None:
+        return ("null", None)
+    if isinstance(v, bool):
         return ("val", str(v))
+    if isinstance(v, float):
+        return ("nan", None) if math.isnan(v) else ("num", v)
+    if isinstance(v, int):
+        return ("num", float(v))
+    if isinstance(v, dt.datetime):
+        return ("ts", v.isoformat())
+    return ("val", str(v))
+
+
+def _rows(rows) -> list[tuple]:
+    cells = [tuple(_cell(v) for v in row) for row in rows]
+
+    def key(row):
+        return tuple((k, round(v, 3) if k == "num" else v) for k, v in row)
+
+    return sorted(cells, key=lambda r: repr(key(r)))
+
+
+def _close(a, b, rel: float) -> bool:
+    if a[0] != b[0]:
+        return False
+    if a[0] == "num":
+        return math.isclose(a[1], b[1], rel_tol=rel, abs_tol=rel)
+    return a[1] == b[1]
 
-    rows = [tuple(cell(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
-    return sorted(rows)
 
+def assert_same_rows(spark_df, expected, rel: float = 1e-7) -> None:
+    """Order-insensitive equality of a Spark result with DuckDB rows or another Spark result.
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
-    """Order-insensitive equality of a Spark result and a pandas frame, floats rounded."""
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    left, right = _normalise(got, digits), _normalise(expected, digits)
+    NULL and NaN stay distinct; floats match within ``rel``.
+    """
+    if not isinstance(expected, Result):
+        expected = Result(expected.columns, [tuple(r) for r in expected.collect()])
+    assert spark_df.columns == expected.columns, (spark_df.columns, expected.columns)
+    left = _rows(tuple(r) for r in spark_df.collect())
+    right = _rows(expected.rows)
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
     for a, b in zip(left, right):
-        assert a == b, f"first difference: {a} != {b}"
+        assert all(_close(x, y, rel) for x, y in zip(a, b)), f"first difference: {a} != {b}"
