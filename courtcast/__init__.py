@@ -12,4 +12,10 @@ features and measured predictions, entirely with Spark DataFrames and MLlib:
 * ``streaming``  incremental ingest and player form as Structured Streaming queries
 """
 
-__all__ = ["spec"]
+import sys
+
+from pyspark import cloudpickle
+
+# Python UDFs defined in this package travel to executors by value, so executors run them
+# without the package being installed on every machine.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -183,3 +183,20 @@ def join_feature_blocks(base: DataFrame, blocks: Sequence[DataFrame], key: str =
     for block in blocks:
         out = out.join(block, key, "inner")
     return out
+
+
+def slot_columns(
+    labels: dict[str, list[str]], cols: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC
+) -> list:
+    """Per block, the active slot of each row (NULL when none), from ``vector_encoder`` output.
+
+    The indexers put NULL and unseen values at index ``len(labels[c])``, which sets no slot.
+    """
+    out, offset = [], len(numeric)
+    for c in cols:
+        idx = F.col(f"_{c}_idx")
+        out.append(
+            F.when(idx < F.lit(len(labels[c])), (idx + F.lit(offset)).cast("long")).alias(f"_slot_{c}")
+        )
+        offset += len(labels[c])
+    return out
