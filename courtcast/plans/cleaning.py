@@ -22,25 +22,35 @@ from courtcast.spec import CLEANING_CUTOFFS, GAME_IDENTITY, SPLIT_DATE
 # 2012-01-01, and a ranker text whose numeric value is a whole number.
 # ---------------------------------------------------------------------------------------------
 
-TYPED_VIEW_SQL = """
+def typed_view_sql(source: str = "game_log") -> str:
+    """Raw rows of ``source`` with the parsed date and the ranker read as a number."""
+    return f"""
 SELECT *,
-       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
             THEN CAST(try_strptime(date, '%Y-%m-%d') AS TIMESTAMP) END AS game_date,
        try_cast(trim(ranker) AS DOUBLE) AS ranker_num
-FROM game_log
+FROM {source}
 """
 
+
+TYPED_VIEW_SQL = typed_view_sql()
+
 WHOLE_RANKER_SQL = "(NOT isnan(ranker_num) AND abs(ranker_num) < 9e15 AND ranker_num = floor(ranker_num))"
 
-CLEAN_ROWS_SQL = f"""
+def clean_rows_sql(source: str = "game_log") -> str:
+    """The standard cleaning of the raw rows of ``source``."""
+    return f"""
 SELECT row_id, game_date AS date, player, team_id, game_location, opp_id,
        CAST(ranker_num AS BIGINT) AS ranker, FanDuelPts
-FROM ({TYPED_VIEW_SQL}) t
+FROM ({typed_view_sql(source)}) t
 WHERE FanDuelPts IS NOT NULL AND NOT isnan(FanDuelPts)
   AND game_date > TIMESTAMP '2012-01-01'
   AND {WHOLE_RANKER_SQL}
 """
 
+
+CLEAN_ROWS_SQL = clean_rows_sql()
+
 SCAN_GAME_LOG_SQL = "SELECT * FROM game_log"
 
 PARSE_DATES_SQL = f"SELECT row_id, date, game_date FROM ({TYPED_VIEW_SQL}) t"

@@ -48,11 +48,14 @@ ROLLING_MEAN_FORWARD_SQL = (
     + f" FROM ({CLEAN_ROWS_SQL}) c"
 )
 
+def history_sql(clean_sql: str = CLEAN_ROWS_SQL) -> str:
+    """Every clean row with its previous score and trailing means."""
+    means = ", ".join(_mean_sql(n, f"{n} PRECEDING", "1 PRECEDING", f"last{n}") for n in HISTORY_SIZES)
+    return f"SELECT row_id, player, date, FanDuelPts, {_PREV_SQL}, {means} FROM ({clean_sql}) c"
+
+
 PLAYER_HISTORY_FEATURES_SQL = f"""
-SELECT * FROM (
-  SELECT row_id, player, date, FanDuelPts, {_PREV_SQL},
-         {", ".join(_mean_sql(n, f"{n} PRECEDING", "1 PRECEDING", f"last{n}") for n in HISTORY_SIZES)}
-  FROM ({CLEAN_ROWS_SQL}) c) h
+SELECT * FROM ({history_sql()}) h
 WHERE prev IS NOT NULL AND last3 IS NOT NULL AND last10 IS NOT NULL AND last30 IS NOT NULL
 """
 

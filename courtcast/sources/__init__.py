@@ -2,6 +2,9 @@
 
 from courtcast.sources.tables import (
     DEFAULT_DATABASE,
+    create_partitioned_table,
+    replace_partitions,
+    table_property,
     SchemaMismatch,
     read_declared,
     read_table,
@@ -13,6 +16,9 @@ from courtcast.sources.tables import (
 
 __all__ = [
     "DEFAULT_DATABASE",
+    "create_partitioned_table",
+    "replace_partitions",
+    "table_property",
     "SchemaMismatch",
     "read_declared",
     "read_table",

@@ -80,3 +80,44 @@ def shared_work_dir(spark: SparkSession, *parts: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return "/".join([base.rstrip("/"), "courtcast", *parts])
+
+
+def create_partitioned_table(
+    spark: SparkSession,
+    name: str,
+    schema: T.StructType,
+    partition_by: str,
+    database: str = DEFAULT_DATABASE,
+    properties: dict[str, str] | None = None,
+) -> str:
+    """Create an empty Parquet catalog table partitioned by one column, unless it exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    qualified = f"`{database}`.`{name}`"
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        empty = spark.createDataFrame([], schema)
+        empty.write.format("parquet").partitionBy(partition_by).saveAsTable(qualified)
+        if properties:
+            props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+            spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({props})")
+    return qualified
+
+
+def table_property(spark: SparkSession, qualified: str, key: str) -> str | None:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()
+    for r in rows:
+        if r.key == key:
+            return r.value
+    return None
+
+
+def replace_partitions(df: DataFrame, qualified: str) -> None:
+    """Overwrite exactly the partitions present in ``df``; other partitions stay untouched."""
+    spark = df.sparkSession
+    columns = spark.table(qualified).columns
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*columns).write.insertInto(qualified, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
