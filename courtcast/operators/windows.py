@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -59,27 +60,32 @@ def entity_window(
     ``order`` must end with the unique ``id_col`` so the order is total. The frames used by
     ``columns`` must lie within ``back`` rows before and ``ahead`` rows after the current row.
     ``hot_rows`` overrides the per-entity threshold (see module docstring).
+
+    The input is read once (persisted), and the result is checkpointed to the shared checkpoint
+    folder, so the returned frame has a short lineage and survives the loss of executors.
     """
     base_cols = df.columns
-    keyed = df.where(F.col(entity).isNotNull())
-    orphans = df.where(F.col(entity).isNull())
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = source.where(F.col(entity).isNotNull())
 
-    counts = keyed.groupBy(entity).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per entity: small, cached, and read twice (threshold, hot list).
+    counts = keyed.groupBy(entity).agg(F.count(F.lit(1)).alias("_n")).persist()
     total = counts.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
     limit = _threshold(total, hot_rows)
     # At most total / limit entities pass this filter: a proven bound for the broadcast.
-    hot = counts.where(F.col("_n") > limit).select(entity, F.lit(True).alias("_hot"))
+    hot = F.broadcast(counts.where(F.col("_n") > limit).select(entity, F.lit(True).alias("_hot")))
 
-    flagged = keyed.join(F.broadcast(hot), entity, "left").withColumn(
-        "_hot", F.coalesce("_hot", F.lit(False))
-    )
+    flagged = keyed.join(hot, entity, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
     chunked = _assign_chunks(flagged, entity, order[0], id_col, limit)
 
     w = Window.partitionBy(entity, "_chunk").orderBy(*order)
-    first_pass = _with_positions(chunked, w, entity).select(
-        "*", *[c.alias(n) for n, c in columns(w).items()]
+    built = columns(w)
+    names = list(built.keys())
+    first_pass = (
+        _with_positions(chunked, w, entity)
+        .select("*", *[c.alias(n) for n, c in built.items()])
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    names = list(columns(w).keys())
     interior = (~F.col("_hot")) | ((F.col("_rn") > back) & (F.col("_rd") > ahead))
     settled = first_pass.where(interior).select(*base_cols, *names)
 
@@ -89,8 +95,15 @@ def entity_window(
     ).select(*base_cols, "_chunk", "_rn", "_rd")
     redone = _edge_pass(edges, entity, order, base_cols, columns, back, ahead)
 
-    missing = orphans.select(*base_cols, *[F.lit(None).cast(t).alias(n) for n, t in _types(first_pass, names)])
-    return settled.unionByName(redone).unionByName(missing)
+    orphans = source.where(F.col(entity).isNull()).select(
+        *base_cols, *[F.lit(None).cast(t).alias(n) for n, t in _types(first_pass, names)]
+    )
+    try:
+        return settled.unionByName(redone).unionByName(orphans).checkpoint(eager=True)
+    finally:
+        first_pass.unpersist()
+        counts.unpersist()
+        source.unpersist()
 
 
 def _types(df: DataFrame, names: Sequence[str]):
