@@ -3,8 +3,9 @@
 ``row_number()`` over an unpartitioned window moves every row into one task. Instead, rows are
 grouped into ordered blocks of bounded size: ``(date, row_id div BLOCK_IDS)``. Because row ids are
 unique, a block never holds more than ``BLOCK_IDS`` ids. A histogram of block sizes (an aggregate,
-far smaller than the data) gives each block its offset through a running sum, and a window
-partitioned by block gives the rank inside it. The position is offset plus rank.
+far smaller than the data) gives each block its offset: a running sum over per-date totals (one
+row per calendar day) plus a running sum over the blocks of the same date. A window partitioned
+by block gives the rank inside it. The position is offset plus rank.
 """
 
 from __future__ import annotations
@@ -35,12 +36,20 @@ def position_newest_first(
     """
     blocked = df.withColumn("_blk", F.floor(F.col(id_col) / F.lit(block_ids)))
     hist = blocked.groupBy(date_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per (date, block): a small aggregate, so a running sum over it is cheap.
-    running = Window.orderBy(F.desc(date_col), F.desc("_blk")).rowsBetween(
-        Window.unboundedPreceding, -1
+    # Offsets in two steps, so no window spans the whole histogram: a running sum over per-date
+    # totals (one row per calendar day) and a running sum over the blocks within each date.
+    days = hist.groupBy(date_col).agg(F.sum("_n").alias("_dn"))
+    earlier_days = Window.orderBy(F.desc(date_col)).rowsBetween(Window.unboundedPreceding, -1)
+    day_offsets = days.select(
+        date_col, F.coalesce(F.sum("_dn").over(earlier_days), F.lit(0)).alias("_day_offset")
     )
-    offsets = hist.select(
-        date_col, "_blk", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
+    earlier_blocks = (
+        Window.partitionBy(date_col).orderBy(F.desc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = hist.join(day_offsets, date_col).select(
+        date_col,
+        "_blk",
+        (F.col("_day_offset") + F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0))).alias("_offset"),
     )
     inner = Window.partitionBy(date_col, "_blk").orderBy(
         F.desc(id_col), *[F.desc(c) for c in then_desc]

@@ -79,6 +79,11 @@ FROM (
 WHERE date IS NOT NULL
 """
 
+SELECT_ROWS_BY_ID_SQL = """
+SELECT * FROM game_log
+WHERE row_id IN (SELECT row_id FROM row_selections WHERE list_name = 'disputed_scores')
+"""
+
 PREDICTION_COVERAGE_SQL = f"""
 WITH c AS ({CLEAN_ROWS_SQL}),
 runs AS (
@@ -199,6 +204,19 @@ def prediction_series_job(
     )
 
 
+def select_rows_by_id(rows: DataFrame, ids: DataFrame, key: str = "row_id") -> DataFrame:
+    """Rows whose ``key`` appears in ``ids`` (each row once, however often its id is listed)."""
+    return rows.join(ids.select(key), key, "left_semi")
+
+
+def select_rows_by_id_job(
+    spark: SparkSession, base_dir: str, list_name: str = "disputed_scores"
+) -> DataFrame:
+    """The game rows named on one hand-kept list, all columns unchanged."""
+    picks = read_table(spark, base_dir, "row_selections").where(F.col("list_name") == list_name)
+    return select_rows_by_id(scan_game_log(spark, base_dir), picks)
+
+
 def prediction_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per registered run: its test-side size, how much of it was scored, and predictions outside it.
 

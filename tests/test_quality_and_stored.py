@@ -28,6 +28,7 @@ CASES = [
     (stored.experiment_report_job, stored.EXPERIMENT_REPORT_SQL),
     (stored.prediction_series_job, stored.PREDICTION_SERIES_SQL),
     (stored.prediction_coverage_job, stored.PREDICTION_COVERAGE_SQL),
+    (stored.select_rows_by_id_job, stored.SELECT_ROWS_BY_ID_SQL),
 ]
 
 
