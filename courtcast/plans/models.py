@@ -89,6 +89,11 @@ def design(
         *numeric,
         *encoding.slot_columns(labels, numeric=numeric),
     )
+    # Small inputs arrive as few files and hence few partitions; spread the design over every core
+    # so the fits run in parallel. Large inputs already have more partitions than cores.
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        frame = frame.repartition(cores, "row_id")
     if persist:
         frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     width = len(numeric) + sum(len(v) for v in labels.values())
