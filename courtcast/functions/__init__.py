@@ -5,7 +5,9 @@ from courtcast.functions.columns import (
     is_missing,
     is_present,
     parse_game_date,
+    season_start_year,
     whole_number,
 )
 
-__all__ = ["canonical_name", "is_missing", "is_present", "parse_game_date", "whole_number"]
+__all__ = ["canonical_name", "is_missing", "is_present", "parse_game_date", "season_start_year",
+           "whole_number"]

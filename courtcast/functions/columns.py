@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtcast.spec import SEASON_START_MONTH
+
 # A game date is exactly four digits, dash, two digits, dash, two digits.
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -35,6 +37,17 @@ def parse_game_date(c: str | Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def season_start_year(c: str | Column, start_month: int = SEASON_START_MONTH) -> Column:
+    """Year in which the season of a game date began, as INT (2013 for 2013-11-02 and 2014-03-01).
+
+    Dates in ``start_month`` or later open a season in their own year; earlier dates belong to
+    the season that began the year before. NULL for a NULL date.
+    """
+    day = _col(c)
+    year = F.year(day)
+    return F.when(F.month(day) >= F.lit(start_month), year).otherwise(year - 1).cast("int")
+
+
 def is_missing(c: str | Column) -> Column:
     """True when a double is NULL or NaN: both mean "no value" for a score."""
     x = _col(c)

@@ -87,6 +87,27 @@ def rolling_mean_forward(df: DataFrame, sizes: Sequence[int] = HISTORY_SIZES, **
     return player_history(df, sizes, previous=False, trailing=False, forward=True, **kw)
 
 
+def season_history(
+    df: DataFrame,
+    sizes: Sequence[int] = HISTORY_SIZES,
+    season: str = "season",
+    player: str = PLAYER,
+    **kw,
+) -> DataFrame:
+    """Add ``prev`` and ``last{N}`` over each player's games within one season only.
+
+    The first game of a season has no ``prev``, and ``last{N}`` waits for N earlier games of the
+    same season. The window runs over the (player, season) pair, so a player's history is split
+    into seasons that chunk and spread like separate entities.
+    """
+    key = "_player_season"
+    keyed = df.withColumn(
+        key, F.when(F.col(player).isNotNull(), F.struct(F.col(player), F.col(season)))
+    )
+    out = player_history(keyed, sizes, previous=True, trailing=True, entity=key, **kw)
+    return out.drop(key)
+
+
 def history_features(df: DataFrame, sizes: Sequence[int] = HISTORY_SIZES, **kw) -> DataFrame:
     """Add ``prev`` and ``last{N}`` and keep only rows where all are present (warm-up dropped)."""
     out = player_history(df, sizes, previous=True, trailing=True, **kw)

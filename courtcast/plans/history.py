@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtcast.functions import season_start_year
 from courtcast.operators import history, ordering
 from courtcast.plans.cleaning import CLEAN_ROWS_SQL, clean_rows
-from courtcast.spec import HISTORY_SIZES
+from courtcast.spec import HISTORY_SIZES, SEASON_START_MONTH
 
 
 def _frame(start: str, end: str) -> str:
@@ -59,6 +60,30 @@ SELECT * FROM ({history_sql()}) h
 WHERE prev IS NOT NULL AND last3 IS NOT NULL AND last10 IS NOT NULL AND last30 IS NOT NULL
 """
 
+def _season_frame(start: str, end: str) -> str:
+    return f"PARTITION BY player, season ORDER BY date, row_id ROWS BETWEEN {start} AND {end}"
+
+
+def _season_mean_sql(n: int) -> str:
+    frame = _season_frame(f"{n} PRECEDING", "1 PRECEDING")
+    return (
+        f"CASE WHEN player IS NOT NULL AND count(*) OVER ({frame}) = {n} "
+        f"THEN avg(FanDuelPts) OVER ({frame}) END AS last{n}"
+    )
+
+
+PLAYER_FORM_BY_SEASON_SQL = f"""
+SELECT row_id, player, season, date, FanDuelPts,
+       CASE WHEN player IS NOT NULL THEN lag(FanDuelPts) OVER
+         (PARTITION BY player, season ORDER BY date, row_id) END AS prev,
+       {", ".join(_season_mean_sql(n) for n in HISTORY_SIZES)}
+FROM (
+  SELECT *, CAST(CASE WHEN month(date) >= {SEASON_START_MONTH} THEN year(date)
+                      ELSE year(date) - 1 END AS INTEGER) AS season
+  FROM ({CLEAN_ROWS_SQL}) c
+) s
+"""
+
 ROW_POSITION_SQL = f"""
 SELECT row_id, date, CAST(row_number() OVER (ORDER BY date DESC, row_id DESC) - 1 AS BIGINT) AS pos
 FROM ({CLEAN_ROWS_SQL}) c
@@ -102,6 +127,22 @@ def player_history_features_job(
     )
 
 
+def player_form_by_season_job(
+    spark: SparkSession, base_dir: str, sizes=HISTORY_SIZES
+) -> DataFrame:
+    """Previous score and trailing means per clean game, restarting at each season.
+
+    Every clean row is kept; ``prev`` is NULL at a player's first game of a season and
+    ``last{N}`` until N earlier games of that season exist.
+    """
+    clean = clean_rows(spark, base_dir).select("row_id", "player", "date", "FanDuelPts")
+    seasons = clean.withColumn("season", season_start_year("date"))
+    out = history.season_history(seasons, sizes)
+    return out.select(
+        "row_id", "player", "season", "date", "FanDuelPts", "prev", *[f"last{n}" for n in sizes]
+    )
+
+
 def row_position_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean rows numbered 0 to n-1 newest first (ties by row id descending)."""
     clean = clean_rows(spark, base_dir).select("row_id", "date")

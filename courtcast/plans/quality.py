@@ -1,5 +1,5 @@
 """Data-quality jobs: profiles, spelling variants, dangling ids, re-scrapes, arrival delays,
-hand-kept lists, history sizes and split summaries.
+hand-kept lists, history sizes, split summaries and team-total consistency.
 
 Every grouping here uses algebraic aggregates (counts, min/max, sums) that Spark combines on the
 map side, so the hot player key and the few run ids never concentrate raw rows in one task.
@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions import canonical_name, is_present, parse_game_date
+from courtcast.operators.cleaning import latest_versions
 from courtcast.operators.splits import SPLIT_RULES, is_train
 from courtcast.plans.cleaning import CLEAN_ROWS_SQL, TYPED_VIEW_SQL, clean_rows
 from courtcast.sources import read_table, scan_game_log
 from courtcast.spec import GAME_IDENTITY, SPLIT_DATE
 
+# Player text of the team-total lines scraped as if they were players, and of repeated header lines.
+TEAM_TOTALS = "Team Totals"
+HEADER_PLAYER = "Player"
+# Fantasy points are linear in the box-score counts, so a team-total line scores the sum of its
+# players' lines; scores carry one decimal, so a larger gap means a missing or changed line.
+TOTALS_TOLERANCE = 0.05
+
 GAME_LOG_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
        {"count(*) FILTER (WHERE isnan(" + c + "))" if c == "FanDuelPts" else "0"} AS nans,
@@ -323,3 +331,97 @@ def holdout_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
         part = holdout_summary(clean, rule)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+TEAM_TOTALS_CONSISTENCY_SQL = f"""
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY date, player, team_id, opp_id, game_location, ranker
+      ORDER BY ingested_at DESC, row_id DESC) AS rn
+    FROM ({TYPED_VIEW_SQL}) t) x
+  WHERE rn = 1
+),
+players AS (
+  SELECT game_date, team_id, opp_id, count(*) AS player_lines,
+         count(*) FILTER (WHERE FanDuelPts IS NOT NULL AND NOT isnan(FanDuelPts)) AS scored_lines,
+         sum(FanDuelPts) FILTER (WHERE FanDuelPts IS NOT NULL AND NOT isnan(FanDuelPts))
+           AS player_points
+  FROM latest
+  WHERE player IS NOT NULL AND player NOT IN ('{TEAM_TOTALS}', '{HEADER_PLAYER}')
+  GROUP BY ALL
+),
+teams AS (
+  SELECT row_id, game_date, team_id, opp_id,
+         CASE WHEN NOT isnan(FanDuelPts) THEN FanDuelPts END AS team_points
+  FROM latest WHERE player = '{TEAM_TOTALS}'
+)
+SELECT t.row_id, t.game_date AS date, t.team_id, t.opp_id, t.team_points,
+       coalesce(p.player_lines, 0) AS player_lines, coalesce(p.scored_lines, 0) AS scored_lines,
+       p.player_points, t.team_points - p.player_points AS difference,
+       CASE WHEN t.game_date IS NULL OR t.team_id IS NULL OR t.opp_id IS NULL THEN 'incomplete_key'
+            WHEN t.team_points IS NULL THEN 'team_score_missing'
+            WHEN p.player_lines IS NULL THEN 'no_player_lines'
+            WHEN p.scored_lines < p.player_lines THEN 'player_scores_missing'
+            WHEN abs(t.team_points - p.player_points) <= {TOTALS_TOLERANCE} THEN 'consistent'
+            ELSE 'mismatch' END AS status
+FROM teams t LEFT JOIN players p
+  ON t.game_date = p.game_date AND t.team_id = p.team_id AND t.opp_id = p.opp_id
+"""
+
+
+def team_totals_consistency_job(
+    spark: SparkSession, base_dir: str, tolerance: float = TOTALS_TOLERANCE
+) -> DataFrame:
+    """Compare each team-total line with the sum of that team's player lines in the same game.
+
+    Re-scraped copies are merged to their latest version first. A game is matched by date, own
+    team and opponent (the log carries no game id). ``status`` names the first problem found:
+    an incomplete key, a missing team score, no player lines at all, unscored player lines, or a
+    points gap above ``tolerance``; otherwise the line is consistent.
+
+    Player lines are summed per (date, team, opponent) with map-side combined aggregates before
+    the join, so the hot team-total key never meets a large group of rows.
+    """
+    raw = scan_game_log(spark, base_dir).select(*GAME_IDENTITY, "row_id", "FanDuelPts", "ingested_at")
+    latest = latest_versions(raw, GAME_IDENTITY).withColumn("game_date", parse_game_date("date"))
+    key = ["game_date", "team_id", "opp_id"]
+    scored = is_present("FanDuelPts")
+    players = (
+        latest.where(F.col("player").isNotNull() & ~F.col("player").isin(TEAM_TOTALS, HEADER_PLAYER))
+        .where(F.col("game_date").isNotNull() & F.col("team_id").isNotNull() & F.col("opp_id").isNotNull())
+        .groupBy(*key)
+        .agg(
+            F.count(F.lit(1)).alias("player_lines"),
+            F.count_if(scored).alias("scored_lines"),
+            F.sum(F.when(scored, F.col("FanDuelPts"))).alias("player_points"),
+        )
+    )
+    teams = latest.where(F.col("player") == TEAM_TOTALS).select(
+        "row_id", *key, F.when(~F.isnan("FanDuelPts"), F.col("FanDuelPts")).alias("team_points")
+    )
+    joined = teams.join(players, key, "left")
+    difference = F.col("team_points") - F.col("player_points")
+    status = (
+        F.when(
+            F.col("game_date").isNull() | F.col("team_id").isNull() | F.col("opp_id").isNull(),
+            "incomplete_key",
+        )
+        .when(F.col("team_points").isNull(), "team_score_missing")
+        .when(F.col("player_lines").isNull(), "no_player_lines")
+        .when(F.col("scored_lines") < F.col("player_lines"), "player_scores_missing")
+        .when(F.abs(difference) <= F.lit(tolerance), "consistent")
+        .otherwise("mismatch")
+    )
+    return joined.select(
+        "row_id",
+        F.col("game_date").alias("date"),
+        "team_id",
+        "opp_id",
+        "team_points",
+        F.coalesce("player_lines", F.lit(0)).alias("player_lines"),
+        F.coalesce("scored_lines", F.lit(0)).alias("scored_lines"),
+        "player_points",
+        difference.alias("difference"),
+        status.alias("status"),
+    )

@@ -79,6 +79,28 @@ FROM (
 WHERE date IS NOT NULL
 """
 
+STORED_PREDICTION_DRIFT_SQL = f"""
+WITH x AS (
+  SELECT experiment_id, label, prediction,
+         CAST(date_trunc('month', CAST(try_strptime(date, '%Y-%m-%d') AS TIMESTAMP)) AS DATE) AS month
+  FROM ({_PAIRS_SQL}) p
+  WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+),
+m AS (
+  SELECT experiment_id, month, count(*) AS n, avg(abs(label - prediction)) AS mae,
+         sqrt(avg((label - prediction) * (label - prediction))) AS rmse,
+         avg(prediction - label) AS bias
+  FROM x GROUP BY experiment_id, month
+)
+SELECT m.experiment_id, m.month,
+       CAST((year(m.month) * 12 + month(m.month)) - (year(e.cut) * 12 + month(e.cut)) AS INTEGER)
+         AS months_after_cutoff,
+       m.n, m.mae, m.rmse, m.bias
+FROM m LEFT JOIN (SELECT experiment_id, CAST(cutoff AS DATE) AS cut FROM experiments) e
+  USING (experiment_id)
+"""
+
 SELECT_ROWS_BY_ID_SQL = """
 SELECT * FROM game_log
 WHERE row_id IN (SELECT row_id FROM row_selections WHERE list_name = 'disputed_scores')
@@ -204,6 +226,41 @@ def prediction_series_job(
     )
 
 
+def stored_prediction_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored-prediction error per run and calendar month of the game, with the month's distance
+    from the run's cutoff, to see whether a run degrades as games move away from its training data.
+
+    Pairs whose game date does not parse are left out; runs missing from the registry keep their
+    rows with a NULL distance. Metrics are aggregated first, so the registry join sees one row
+    per run and month.
+    """
+    pairs = _pairs(spark, base_dir, None, keep=("date",))
+    monthly = pairs.select(
+        "experiment_id", "label", "prediction",
+        F.trunc(parse_game_date("date"), "month").alias("month"),
+    ).where(F.col("month").isNotNull())
+    metrics = evaluation.regression_metrics(
+        monthly, by=("experiment_id", "month"), metrics=("n", "mae", "rmse", "bias")
+    )
+    runs = read_table(spark, base_dir, "experiments").select(
+        "experiment_id", F.to_date("cutoff").alias("cut")
+    )
+    return metrics.join(runs, "experiment_id", "left").select(
+        "experiment_id",
+        "month",
+        (_month_number("month") - _month_number("cut")).cast("int").alias("months_after_cutoff"),
+        "n",
+        "mae",
+        "rmse",
+        "bias",
+    )
+
+
+def _month_number(day: str):
+    """Months since year 0 of a date column, so month distances are plain differences."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def select_rows_by_id(rows: DataFrame, ids: DataFrame, key: str = "row_id") -> DataFrame:
     """Rows whose ``key`` appears in ``ids`` (each row once, however often its id is listed)."""
     return rows.join(ids.select(key), key, "left_semi")

@@ -25,6 +25,10 @@ SPLIT_DATE = "2014-11-15"
 # Trailing-window sizes (in games) of the player history features.
 HISTORY_SIZES = (3, 10, 30)
 
+# Seasons run from late October to mid April. A game in this month or later belongs to the season
+# that starts in its own year; an earlier game belongs to the season that started the year before.
+SEASON_START_MONTH = 7
+
 GAME_LOG_SCHEMA = T.StructType(
     [
         T.StructField("row_id", T.LongType()),

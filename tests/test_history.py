@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from courtcast.functions import season_start_year
 from courtcast.operators import history
 from courtcast.plans import history as jobs
 from courtcast.plans.cleaning import clean_rows
@@ -19,6 +20,7 @@ CASES = [
     (jobs.rolling_mean_trailing_job, jobs.ROLLING_MEAN_TRAILING_SQL),
     (jobs.rolling_mean_forward_job, jobs.ROLLING_MEAN_FORWARD_SQL),
     (jobs.player_history_features_job, jobs.PLAYER_HISTORY_FEATURES_SQL),
+    (jobs.player_form_by_season_job, jobs.PLAYER_FORM_BY_SEASON_SQL),
     (jobs.row_position_job, jobs.ROW_POSITION_SQL),
     (jobs.sort_newest_first_job, jobs.SORT_NEWEST_FIRST_SQL),
 ]
@@ -97,3 +99,35 @@ def test_trailing_means_never_look_ahead(spark):
     a = history.rolling_mean_trailing(_games(spark, base), sizes=(3,)).orderBy("row_id")
     b = history.rolling_mean_trailing(_games(spark, changed), sizes=(3,)).orderBy("row_id")
     assert [r.last3 for r in a.collect()][:5] == [r.last3 for r in b.collect()][:5]
+
+
+def test_season_history_restarts_each_season(spark):
+    days = [dt.datetime(2013, 11, 1), dt.datetime(2013, 12, 1), dt.datetime(2014, 4, 10),
+            dt.datetime(2014, 10, 30), dt.datetime(2014, 11, 2)]
+    rows = [(i, "ann", d, float(10 * (i + 1))) for i, d in enumerate(days)]
+    df = spark.createDataFrame(rows, "row_id long, player string, date timestamp_ntz, FanDuelPts double")
+    df = df.withColumn("season", season_start_year("date"))
+    out = history.season_history(df, sizes=(2,)).orderBy("row_id").collect()
+    assert [r.season for r in out] == [2013, 2013, 2013, 2014, 2014]
+    assert [r.prev for r in out] == [None, 10, 20, None, 40]
+    assert [r.last2 for r in out] == [None, None, 15, None, None]
+
+
+@pytest.mark.parametrize("hot_rows", [5, 60])
+def test_chunked_season_history_equals_the_plain_window(spark, odd_dir, hot_rows):
+    clean = clean_rows(spark, odd_dir).select("row_id", "player", "date", "FanDuelPts")
+    clean = clean.withColumn("season", season_start_year("date"))
+    got = history.season_history(clean, (3, 10), hot_rows=hot_rows)
+    w = Window.partitionBy("player", "season").orderBy("date", "row_id")
+    want = clean.select(
+        "row_id",
+        F.when(F.col("player").isNotNull(), F.lag("FanDuelPts").over(w)).alias("prev"),
+        *[
+            F.when(
+                F.col("player").isNotNull() & (F.count("FanDuelPts").over(w.rowsBetween(-n, -1)) == n),
+                F.avg("FanDuelPts").over(w.rowsBetween(-n, -1)),
+            ).alias(f"last{n}")
+            for n in (3, 10)
+        ],
+    )
+    assert_same_rows(got.select("row_id", "prev", "last3", "last10"), want)

@@ -29,6 +29,8 @@ CASES = [
     (stored.prediction_series_job, stored.PREDICTION_SERIES_SQL),
     (stored.prediction_coverage_job, stored.PREDICTION_COVERAGE_SQL),
     (stored.select_rows_by_id_job, stored.SELECT_ROWS_BY_ID_SQL),
+    (quality.team_totals_consistency_job, quality.TEAM_TOTALS_CONSISTENCY_SQL),
+    (stored.stored_prediction_drift_job, stored.STORED_PREDICTION_DRIFT_SQL),
 ]
 
 
@@ -97,3 +99,27 @@ def test_adding_a_prediction_for_a_missing_game_changes_nothing(spark, small_dir
     after = evaluation.stored_prediction_pairs(preds.unionByName(extra), games)
     assert_same_rows(after.groupBy("experiment_id").count(), before)
     assert after.where(F.col("row_id") == -42).count() == 0
+
+
+def test_team_totals_consistency_on_built_rows(spark, tmp_path):
+    from courtcast.spec import GAME_LOG_SCHEMA
+
+    # Made-up box-score lines: one game whose team total equals its players' sum (one player
+    # re-scraped with a corrected score), one team line whose game has no player lines, and a
+    # header line that must be ignored.
+    t0 = dt.datetime(2014, 1, 3, 8)
+    t1 = dt.datetime(2014, 1, 4, 8)
+    rows = [
+        (1, "2014-01-02", "Team Totals", "AAA", "H", "BBB", "30", 30.5, t0),
+        (2, "2014-01-02", "ann", "AAA", "H", "BBB", "30", 10.0, t0),
+        (3, "2014-01-02", "bob", "AAA", "H", "BBB", "30", 15.0, t0),
+        (4, "2014-01-02", "bob", "AAA", "H", "BBB", "30", 20.5, t1),
+        (5, "2014-01-02", "Player", "Tm", None, "Opp", "Rk", None, t0),
+        (6, "2014-01-02", "Team Totals", "BBB", "A", "AAA", "30", 41.0, t0),
+    ]
+    path = str(tmp_path / "game_log.parquet")
+    spark.createDataFrame(rows, GAME_LOG_SCHEMA).write.parquet(path)
+    out = {r.row_id: r for r in quality.team_totals_consistency_job(spark, str(tmp_path)).collect()}
+    assert sorted(out) == [1, 6]
+    assert (out[1].player_lines, out[1].player_points, out[1].status) == (2, 30.5, "consistent")
+    assert out[6].status == "no_player_lines" and out[6].player_lines == 0
