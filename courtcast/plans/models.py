@@ -367,16 +367,22 @@ def linear_holdout(clean: DataFrame, cutoff: str = SPLIT_DATE) -> DataFrame:
     flagged = clean.withColumn("_train", splits.is_train("before", cutoff))
     train = flagged.where("_train")
     x, y = F.col("ranker").cast("double"), F.col("FanDuelPts")
+    # One pass over the training side: per-player moments. The within-player centred sums follow
+    # from them (sum dx*dy = sxy - n*mx*my), so the shared slope needs no second pass or join.
     per_player = train.groupBy("player").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(x).alias("mx"),
         F.avg(y).alias("my"),
+        F.sum(x * y).alias("sxy"),
+        F.sum(x * x).alias("sxx"),
     )
-    centred = train.join(per_player, train.player.eqNullSafe(per_player.player)).select(
-        (x - F.col("mx")).alias("dx"), (y - F.col("my")).alias("dy")
+    moments = per_player.agg(
+        F.sum(F.col("sxy") - F.col("n") * F.col("mx") * F.col("my")).alias("cxy"),
+        F.sum(F.col("sxx") - F.col("n") * F.col("mx") * F.col("mx")).alias("cxx"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_train"),
     )
-    slope = centred.agg(F.sum(F.col("dx") * F.col("dy")) / F.sum(F.col("dx") * F.col("dx"))).scalar()
-    n_train = train.agg(F.count(F.lit(1))).scalar()
+    slope = moments.select(F.try_divide("cxy", "cxx")).scalar()
+    n_train = moments.select("n_train").scalar()
     test = flagged.where(~F.col("_train") & F.col("player").isNotNull())
     scored = test.join(per_player.where(F.col("player").isNotNull()), "player").select(
         y.alias("label"), (F.col("my") + slope * (x - F.col("mx"))).alias("prediction")
