@@ -280,57 +280,43 @@ def shared_player_dates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def holdout_summary(clean: DataFrame, rule: str, cutoff: str = SPLIT_DATE) -> DataFrame:
-    """Sizes of both sides of one split rule and the test values training never saw."""
-    flagged = clean.withColumn("_train", is_train(rule, cutoff))
-    train = flagged.where("_train")
-    test = flagged.where(~F.col("_train"))
-
-    def seen(col: str) -> DataFrame:
-        vocab = train.where(F.col(col).isNotNull()).select(col).distinct()
-        return vocab.withColumn(f"_seen_{col}", F.lit(True))
-
-    checked = test
-    for col in ("player", "team_id", "opp_id"):
-        checked = checked.join(seen(col), col, "left")
-    unseen = [
-        F.col(c).isNotNull() & F.col(f"_seen_{c}").isNull() for c in ("player", "team_id", "opp_id")
-    ]
-    test_side = checked.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count_distinct(F.when(unseen[0], F.col("player"))).alias("unseen_test_players"),
-        F.count_if(unseen[0] | unseen[1] | unseen[2]).alias("unseen_test_rows"),
-    )
-    train_side = train.agg(
-        F.count(F.lit(1)).alias("n_train"), F.count_distinct("player").alias("train_players")
-    )
-    overall = clean.agg(F.count_if(F.col("game_location").isNull()).alias("null_location_rows"))
-    # Three one-row aggregates side by side: joining on a constant key, not a cross join of data.
-    one = F.lit(1).alias("_k")
-    return (
-        train_side.select("*", one)
-        .join(test_side.select("*", one), "_k")
-        .join(overall.select("*", one), "_k")
-        .select(
-            F.lit(rule).alias("split"),
-            "n_train",
-            "n_test",
-            "train_players",
-            "unseen_test_players",
-            "unseen_test_rows",
-            "null_location_rows",
+def holdout_summary(
+    clean: DataFrame, rules=SPLIT_RULES, cutoff: str = SPLIT_DATE
+) -> DataFrame:
+    """Per split rule: sizes of both sides, training players, and the test values training never saw.
+
+    A value is missing from a rule's training side exactly when its first clean date falls on
+    that rule's test side, so one first-date aggregate per column (one row per value, combined on
+    the map side) serves every rule, and one conditional-count pass over the rows gives all sizes.
+    """
+    columns = ("player", "team_id", "opp_id")
+    rows = clean.select(*columns, "game_location", "date")
+    for c in columns:
+        first = clean.where(F.col(c).isNotNull()).groupBy(c).agg(F.min("date").alias(f"_first_{c}"))
+        rows = rows.join(first, c, "left")
+    per_rule = []
+    for rule in rules:
+        train = is_train(rule, cutoff)
+        unseen = [F.col(c).isNotNull() & ~is_train(rule, cutoff, col=f"_first_{c}") for c in columns]
+        per_rule.append(
+            F.struct(
+                F.lit(rule).alias("split"),
+                F.count_if(train).alias("n_train"),
+                F.count_if(~train).alias("n_test"),
+                F.count_distinct(F.when(train, F.col("player"))).alias("train_players"),
+                F.count_distinct(F.when(~train & unseen[0], F.col("player"))).alias(
+                    "unseen_test_players"
+                ),
+                F.count_if(~train & (unseen[0] | unseen[1] | unseen[2])).alias("unseen_test_rows"),
+                F.count_if(F.col("game_location").isNull()).alias("null_location_rows"),
+            )
         )
-    )
+    return rows.agg(F.array(*per_rule).alias("_rules")).select(F.inline("_rules"))
 
 
 def holdout_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both split rules' sizes, training players, and unseen test players and rows."""
-    clean = clean_rows(spark, base_dir)
-    out = None
-    for rule in SPLIT_RULES:
-        part = holdout_summary(clean, rule)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return holdout_summary(clean_rows(spark, base_dir))
 
 
 TEAM_TOTALS_CONSISTENCY_SQL = f"""
