@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.sources import read_table
 
-__all__ = ["read_table", "shared_folder", "checkpointed", "stored"]
+__all__ = ["read_table", "shared_folder", "checkpointed", "stored", "text_groups"]
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -41,3 +42,18 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_groups(texts: Iterable[str | None], chars: int = 1 << 21) -> Iterator[list[str]]:
+    """Whole texts in lists of about ``chars`` characters, so that the work on a batch of very long
+    texts stays small in memory. NULL becomes the empty text."""
+    group, size = [], 0
+    for text in texts:
+        text = text or ""
+        if group and size + len(text) > chars:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group

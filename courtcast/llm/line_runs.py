@@ -5,8 +5,9 @@ adds one run of (line hash, documents), sorted by hash, and when a level holds `
 are merged into one run of the next level. A line that one run already shows to be common needs no
 further counting, so each new batch is anti-joined with those lines before it adds its own run.
 
-A document is an id with its text (a repeated row counts once); its lines are compared after stripping ASCII white space at both ends and
-lower-casing A-Z. A NULL text counts as empty, and an empty text is one empty line.
+A document is an id with its text (a repeated row counts once). Its lines are compared after
+stripping ASCII white space at both ends and lower-casing A-Z. A NULL text counts as empty, and an
+empty text is one empty line.
 """
 
 from __future__ import annotations

@@ -34,7 +34,7 @@ def source_targets(
     before = fullest.rowsBetween(Window.unboundedPreceding, -1)
     onward = fullest.rowsBetween(0, Window.unboundedFollowing)
     # Sources fill up in the order of cap over weight. The words per unit of weight are settled at
-    # the first source that this level doesn't fill.
+    # the first source that its level doesn't fill.
     rest = F.col("total") * share - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
     return (
         sizes.withColumn("turn", turn)
@@ -43,7 +43,7 @@ def source_targets(
         .withColumn("cap", F.col("source_size") * float(most))
         .withColumn("level", rest / F.sum("weight").over(onward))
         .withColumn("level", F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level")))
-        .withColumn("level", F.min("level").over(everything))
+        .withColumn("level", F.max("level").over(everything))
         .withColumn("target", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), "cap")))
         .select("source", "source_size", "target")
     )
