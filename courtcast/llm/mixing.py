@@ -10,7 +10,7 @@ target by more than about half a document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtcast.llm.common import checkpointed, read_table
@@ -19,6 +19,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 DRAWS = 1 << 16  # distinct draws; documents with equal draws are taken or left together
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+
+
 def source_targets(
     sizes: DataFrame, weights: tuple[float, ...], share: float, most: float
 ) -> DataFrame:
@@ -72,7 +76,7 @@ def mix_sources(
         documents.select(
             F.col(doc_id).alias("doc_id"),
             F.col(source).alias("source"),
-            F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+            _words(F.col(text)).alias("size"),
             F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(DRAWS)).alias("draw"),
         )
     )
@@ -108,6 +112,22 @@ def mix_sources(
     )
 
 
+def repeat_documents(documents: DataFrame, **options) -> DataFrame:
+    """Each row of ``documents`` as often as ``mix_sources`` takes it, with unchanged columns.
+
+    ``options`` are those of ``mix_sources``. Rows taken 0 times are left out.
+    """
+    names = [options.get(c, c) for c in ("doc_id", "text", "source")]
+    mixed = mix_sources(documents, **options)
+    copies = mixed.groupBy("doc_id", "source", "size").agg(F.first("copies").alias("copies"))
+    rows = documents.select(
+        F.struct("*").alias("_row"), *[F.col(c).alias(a) for c, a in zip(names, ("_id", "_text", "_source"))]
+    )
+    same = [F.col("_id").eqNullSafe(F.col("doc_id")), F.col("_source").eqNullSafe(F.col("source"))]
+    taken = rows.join(copies, [*same, _words(F.col("_text")) == F.col("size")])
+    return taken.select("_row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("_row.*")
+
+
 def source_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words the mix takes."""
     mixed = mix_sources(read_table(spark, base_dir, "documents"))

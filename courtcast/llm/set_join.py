@@ -4,8 +4,8 @@ A text's set holds its runs of five words; texts with equal sets form one class.
 sketch of 128 min-hashes, which serve as its tokens. In every run, a class picks tokens at random
 and joins the bucket of each token it picked; classes that agree on 80% of their tokens meet in one
 bucket on average, while unlike ones soon part. Buckets of up to ``SMALL`` classes are compared
-pair by pair. Larger ones are split again by further tokens, after a pivot has taken out the
-classes close to it. Enough runs are made to reach the target recall.
+pair by pair. Larger ones are split again by further tokens, after a
+pivot has taken out the classes that are close to it. Enough runs are made to reach the target recall.
 
 Sketches only bring candidates together. The shingle sets of all candidates are then compared
 exactly. The number of rows stays in proportion to the classes, also where thousands of texts are
@@ -109,7 +109,7 @@ def _candidates(classes: DataFrame, least: float, recall: float) -> DataFrame:
     spark = classes.sparkSession
     runs = _mix(np.arange(1, runs_for(recall) + 1, dtype=np.uint64))
     near = least - 0.12  # sketches of a pair at the threshold stay above this but for 1 in 2000
-    close, loose = 0.8, 0.8 + near - 1  # whatever is near a class close to the pivot is loosely near it
+    linked = near - 0.2  # to a pivot
 
     def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -132,16 +132,15 @@ def _candidates(classes: DataFrame, least: float, recall: float) -> DataFrame:
                         break
             yield pd.DataFrame({"a": a, "b": b})
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sketches, keys = _sketches(batch["sketch"]), batch["key"].to_numpy()
-            alike = (sketches == _sketches(batch["pivot_sketch"])).mean(1)
-            linked = alike >= (-1 if batch["final"].iloc[0] else loose)
-            found = pd.DataFrame({"a": keys[linked], "b": batch["pivot"].to_numpy()[linked]})
-            rest = np.flatnonzero(alike < (-1 if batch["final"].iloc[0] else close))
-            row, bucket = _extended(sketches[rest], batch["bucket"].to_numpy()[rest].view(np.uint64), least)
-            further = pd.DataFrame({"bucket": pd.array(bucket, "Int64"), "key": keys[rest][row]})
-            yield pd.concat([found, further]).reindex(columns=["a", "b", "bucket", "key"])
+            paths = batch["bucket"].to_numpy().view(np.uint64)
+            row, bucket = _extended(_sketches(batch["sketch"]), paths, least)
+            yield pd.DataFrame({"bucket": bucket, "key": batch["key"].to_numpy()[row]})
+
+    @F.pandas_udf("double")
+    def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series((_sketches(a) == _sketches(b)).mean(1))
 
     open_ = stored(classes.mapInPandas(start, "bucket long, key binary"), "buckets")
     links = []
@@ -156,10 +155,17 @@ def _candidates(classes: DataFrame, least: float, recall: float) -> DataFrame:
             break
         pivots = large.join(classes.select(F.col("key").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
         crowded = open_.join(pivots, "bucket").join(classes.select("key", "sketch"), "key")
-        crowded = crowded.withColumn("final", F.lit(level == DEPTH - 1))
-        after = stored(crowded.mapInPandas(split, "a binary, b binary, bucket long, key binary"), "split")
-        links.append(after.where("a IS NOT NULL").select("a", "b"))
-        open_ = after.where("key IS NOT NULL").select("bucket", "key")
+        alike = agreement("sketch", "pivot_sketch").alias("alike")
+        crowded = stored(crowded.select("bucket", "key", "pivot", "sketch", alike), "crowded")
+        final = level == DEPTH - 1
+        links.append(crowded.where(F.lit(final) | (F.col("alike") >= linked)).select("key", "pivot").toDF("a", "b"))
+        if final:
+            break
+        # A class must go on only if a class that isn't linked to the pivot may be near it. Shares
+        # of equal tokens obey the triangle inequality, so the pivot tells.
+        unlinked = crowded.where(F.col("alike") < linked).groupBy("bucket").agg(F.max("alike").alias("most"))
+        rest = crowded.join(unlinked, "bucket").where(F.col("alike") <= F.col("most") + 1 - near)
+        open_ = stored(rest.select("bucket", "key", "sketch").mapInPandas(extend, "bucket long, key binary"), "buckets")
     found = links[0]
     for more in links[1:]:
         found = found.unionByName(more)
