@@ -104,6 +104,16 @@ def runs_for(recall: float, depth: int = 3) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
+def _smallest_linked(alike: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """For each row of a matrix of links, the smallest rank it is linked to, directly or not."""
+    while True:
+        heard = np.where(alike, rank, len(rank)).min(1)
+        nearer = np.minimum(rank, heard)
+        if (nearer == rank).all():
+            return rank
+        rank = nearer
+
+
 def _candidates(classes: DataFrame, least: float, recall: float) -> DataFrame:
     """Links (a, b) between classes whose sketches are alike, or that share a link to a third."""
     spark = classes.sparkSession
@@ -122,14 +132,12 @@ def _candidates(classes: DataFrame, least: float, recall: float) -> DataFrame:
         for batch in batches:
             a, b = [], []
             for members in batch["members"]:
-                keys = [m["key"] for m in members]
+                keys = np.array([m["key"] for m in members], dtype=object)
                 sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint32).reshape(-1, TOKENS)
-                for i in range(len(keys) - 1):
-                    same = (sketches[i + 1 :] == sketches[i]).mean(1) >= near
-                    a += [keys[i]] * int(same.sum())
-                    b += [keys[i + 1 + j] for j in np.flatnonzero(same)]
-                    if same.all():  # the others meet through this one
-                        break
+                alike = np.stack([(sketches == mine).mean(1) >= near for mine in sketches])
+                root = _smallest_linked(alike, np.arange(len(keys)))
+                a.extend(keys)
+                b.extend(keys[root])
             yield pd.DataFrame({"a": a, "b": b})
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -245,13 +253,7 @@ def _linked(members: list[dict], across: bool, least: float) -> pd.DataFrame:
         alike &= part[:, None] != part
     keys = np.array([m["key"] for m in members], dtype=object)
     rank = np.argsort(np.argsort(keys))
-    root = rank.copy()
-    while True:  # the smallest linked class, then the smallest linked to that, and so on
-        heard = np.where(alike, root, len(keys)).min(1)
-        nearer = np.minimum(root, heard)
-        if (nearer == root).all():
-            break
-        root = nearer
+    root = _smallest_linked(alike, rank)
     copies = np.array([m["copies"] for m in members])
     rows = pd.DataFrame(
         {"key": keys, "root": keys[np.argsort(rank)][root], "texts": alike.sum(1), "docs": alike @ copies}
