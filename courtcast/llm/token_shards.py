@@ -55,7 +55,7 @@ def encoding_of(ranks_file: bytes) -> tiktoken.Encoding:
 
 
 def token_stream(documents: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """(block, start, tokens): each text's ids with an end mark, and its offset within its block.
+    """(block, start, n, tokens): each text's ids with an end mark, and its offset within its block.
 
     A block is what one task read; NULL and empty texts are a mere end mark.
     """
@@ -68,26 +68,25 @@ def token_stream(documents: DataFrame, ranks_path: str, text: str = "text") -> D
         for batch in batches:
             rows = []
             for value in batch[text]:
-                ids = np.array([*encoding.encode_ordinary(value or ""), END], TYPE)
-                rows.append((block, start, ids.tobytes()))
+                ids = np.append(encoding.encode_to_numpy(value or "", disallowed_special=()), END).astype(TYPE)
+                rows.append((block, start, len(ids), ids.tobytes()))
                 start += len(ids)
-            yield pd.DataFrame(rows, columns=["block", "start", "tokens"])
+            yield pd.DataFrame(rows, columns=["block", "start", "n", "tokens"])
 
-    return documents.select(text).mapInPandas(encode, "block int, start long, tokens binary")
+    return documents.select(text).mapInPandas(encode, "block int, start long, n long, tokens binary")
 
 
 def write_shards(
     stream: DataFrame, folder: str, length: int = 1024, per_shard: int = 4096, key: int = 17
 ) -> DataFrame:
-    """Cut the stream (block, start, tokens) into sequences of ``length`` tokens and write them to
+    """Cut the stream (block, start, n, tokens) into sequences of ``length`` tokens and write them to
     ``folder``, which all executors share. Returns the shards: (shard, first, sequences, path).
 
     The last sequence is filled up with end marks. A shard is written under a name of its own for
     each attempt, and the result lists the attempt that counts, so lost executors do no harm.
     """
     stream = stored(stream, "tokens")
-    size = F.octet_length("tokens") / TYPE.itemsize
-    blocks = stream.groupBy("block").agg(F.sum(size).cast("long").alias("n"))
+    blocks = stream.groupBy("block").agg(F.sum("n").alias("n"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # a row for each task
     offsets = blocks.select("block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
     total = blocks.agg(F.sum("n")).first()[0] or 0
@@ -130,12 +129,12 @@ def write_shards(
         return stream.sparkSession.createDataFrame([], "shard long, first long, sequences long, path string")
     fill = np.full(count * length - total, END, TYPE).tobytes()
     last = stream.sparkSession.createDataFrame(
-        [(0, total, fill, 0)] if fill else [], "block int, start long, tokens binary, offset long"
+        [(total, 0, fill)] if fill else [], "start long, offset long, tokens binary"
     )
     pieces = (
-        stream.join(offsets, "block")
-        .unionByName(last)
+        stream.join(F.broadcast(offsets), "block")  # one small row for each task
         .select("start", "offset", "tokens")
+        .unionByName(last)
         .mapInPandas(cut, "shard long, place long, at int, piece binary")
     )
     ordered = pieces.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("place", "at")
