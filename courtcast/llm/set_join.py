@@ -181,26 +181,26 @@ def _candidates(classes: DataFrame, least: float, recall: float) -> DataFrame:
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """Connected components: (node, root) for every node of ``links`` (a, b); the root is the
-    smallest node. Labels spread along links and then jump, so few rounds are needed."""
-    both = checkpointed(links.select("a", "b").union(links.select("b", "a")).where("a <> b"))
-    labels = both.groupBy("a").agg(F.min("b").alias("b")).select(
-        F.col("a").alias("node"), F.least("a", "b").alias("root")
-    )
-    labels = checkpointed(labels)
-    while True:
-        heard = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("heard"))
-        nearer = labels.join(heard, F.col("a") == F.col("node")).select(
-            "node", F.col("root").alias("before"), F.least("root", "heard").alias("root")
-        )
-        roots = labels.select(F.col("node").alias("root"), F.col("root").alias("further"))
-        labels = checkpointed(
-            nearer.join(roots, "root").select("node", "before", F.least("root", "further").alias("root"))
-        )
-        changed = not labels.where("root <> before").isEmpty()
-        labels = labels.select("node", "root")
-        if not changed:
-            return labels
+    """Connected components: (node, root) for every node of ``links`` (a, b); nodes of a component
+    share a root. Each round merges every node into its smallest neighbour and keeps only the
+    links between merged nodes, so the links soon run out."""
+    links = checkpointed(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    labels = None
+    while labels is None or not links.isEmpty():
+        both = links.union(links.select("b", "a"))
+        up = checkpointed(both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("up")))
+        above = up.select(F.col("a").alias("up"), F.col("up").alias("to"))
+        up = checkpointed(up.join(above, "up").select(F.col("a").alias("old"), "to"))
+        if labels is None:
+            labels = up.toDF("node", "root")
+        else:
+            moved = labels.join(up, F.col("root") == F.col("old"), "left")
+            labels = checkpointed(moved.select("node", F.coalesce("to", "root").alias("root")))
+        for end in ("a", "b"):
+            other = "b" if end == "a" else "a"
+            links = links.join(up, F.col(end) == F.col("old")).select(F.col("to").alias(end), other)
+        links = checkpointed(links.where("a <> b").select("a", "b").distinct())
+    return labels
 
 
 def _exact_links(sets: DataFrame, least: float) -> DataFrame:

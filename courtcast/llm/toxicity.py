@@ -28,12 +28,11 @@ WIDTHS = (1, 2, 3)
 
 def _features(words: list[str], buckets: int) -> np.ndarray:
     """Hash buckets of each word and of its stems: one row per word. Row 0 stands for no word."""
-    rows = [[0] * (1 + len(STEMS))]
-    for w in words:
-        row = [xxhash.xxh64_intdigest(w) % (buckets - 1) + 1]
-        row += [xxhash.xxh64_intdigest(w[:n], n) % (buckets - 1) + 1 for n in STEMS]
-        rows.append(row)
-    return np.array(rows, dtype=np.int32)
+    found = np.zeros((len(words) + 1, 1 + len(STEMS)), np.int32)
+    for column, letters in enumerate((None, *STEMS)):
+        hashes = (xxhash.xxh64_intdigest(w[:letters], letters or 0) % (buckets - 1) + 1 for w in words)
+        found[1:, column] = np.fromiter(hashes, np.int32, len(words))
+    return found
 
 
 def _codes(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -92,8 +91,9 @@ class ConvolutionalClassifier:
     def fit(self, texts: list[str], labels: np.ndarray, epochs: int = 5, batch: int = 128) -> None:
         """Adagrad on the logistic loss. Only the places that win a filter's maximum get gradients."""
         draw = np.random.default_rng(self.seed)
+        # Both labels weigh the same in total, so that 0.5 separates them also where one is rare.
         share = np.clip(labels.mean(), 0.01, 0.99)
-        self.bias[:] = np.log(share / (1 - share))
+        weights = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
         names = ("words", "taps", "shift", "out", "bias")
         squares = {n: np.full_like(getattr(self, n), 1e-6) for n in names}
         squares["words"] = np.full(self.buckets, 1e-6, np.float32)
@@ -112,7 +112,13 @@ class ConvolutionalClassifier:
                 used, places = np.unique(np.concatenate([[0], *(each[i] for i in part)]), return_inverse=True)
                 lengths = np.array([len(each[i]) for i in part])
                 self._step(
-                    features[used], places[1:], np.cumsum(lengths) - lengths, labels[part], step, squares["words"]
+                    features[used],
+                    places[1:],
+                    np.cumsum(lengths) - lengths,
+                    labels[part],
+                    weights[part],
+                    step,
+                    squares["words"],
                 )
 
     def _step(
@@ -121,6 +127,7 @@ class ConvolutionalClassifier:
         codes: np.ndarray,
         starts: np.ndarray,
         labels: np.ndarray,
+        weights: np.ndarray,
         step: Callable[[str, np.ndarray], None],
         word_squares: np.ndarray,
     ) -> None:
@@ -134,7 +141,7 @@ class ConvolutionalClassifier:
             peaks.append(peak)
             best.append(np.maximum(np.take_along_axis(places, peak, 0), 0))
         logit = self.bias[0] + sum(b @ o for b, o in zip(best, self.out))
-        error = ((1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels) / len(labels)).astype(np.float32)
+        error = ((1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels) * weights / len(labels)).astype(np.float32)
 
         to_vectors = np.zeros_like(vectors)
         to_taps, to_shift, to_out = map(np.zeros_like, (self.taps, self.shift, self.out))
@@ -184,7 +191,7 @@ def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
 def train_classifier(
     documents: DataFrame,
     labels: DataFrame,
-    max_rows: int = 10_000,
+    max_rows: int = 8_000,
     doc_id: str = "doc_id",
     label: str = "toxic",
     seed: int = 5,
@@ -240,7 +247,7 @@ def language_threshold(model: ConvolutionalClassifier, lang: str = "lang") -> Co
     return F.coalesce(F.get(F.array(known), F.lit(0))[F.col(lang)], F.lit(model.threshold))
 
 
-def drop_toxic(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> DataFrame:
+def drop_toxic(documents: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> DataFrame:
     """``documents`` without those that score at or above their language's threshold.
 
     All columns pass through; texts that are NULL or empty are judged like any other.

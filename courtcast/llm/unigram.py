@@ -208,7 +208,7 @@ def encoded(spark: SparkSession, codec: UnigramCodec, text: str = "text") -> Col
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            found = [ids for group in text_groups(texts, 1 << 20) for ids in shared.value.encode(group)]
+            found = [ids for group in text_groups(texts, 1 << 18) for ids in shared.value.encode(group)]
             yield pd.Series(found, dtype=object)
 
     return encode(text)
