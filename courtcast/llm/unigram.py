@@ -112,7 +112,7 @@ class UnigramCodec:
         if len(byte_ids) != 256:
             raise ValueError(f"{path} has no pieces for single bytes")
         scores = np.array([model.get_score(i) for i in plain])
-        if len(scores) > 1 and np.array_equal(-scores, np.arange(len(scores)) - scores[0]):
+        if (scores == np.round(scores)).all():
             scores = zipf_scores(-scores)
         pieces = [model.id_to_piece(i).replace(MARKER, " ") for i in plain]
         return cls(pieces, np.array(plain, np.int32), scores, byte_ids)
