@@ -18,8 +18,8 @@ from courtcast.spec import SEASON_START_MONTH
 # A game date is exactly four digits, dash, two digits, dash, two digits.
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# Largest magnitude at which a double still holds every integer exactly.
-_EXACT_INTEGER_LIMIT = 9.0e15
+# A decimal number as people write it. Casts alone would also take "7d" and hexadecimal floats.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: str | Column) -> Column:
@@ -63,12 +63,12 @@ def is_present(c: str | Column) -> Column:
 def whole_number(c: str | Column) -> Column:
     """Integer value of a number written as text ('7', ' 12 ', '41.0'), as BIGINT.
 
-    NULL when the text is NULL, not a number, not finite, or has a fractional part ('4.5').
-    ``try_cast`` never raises, so the expression is safe on rows a later filter drops.
+    NULL when the text is NULL, not a decimal number, has a fractional part ('4.5') or exceeds a
+    BIGINT. Never raises, so the expression is safe on rows a later filter drops.
     """
-    x = F.expr(f"try_cast(trim({c}) as double)") if isinstance(c, str) else c.cast("double")
-    whole = ~F.isnan(x) & (F.abs(x) < F.lit(_EXACT_INTEGER_LIMIT)) & (x == F.floor(x))
-    return F.when(whole, x.cast("long"))
+    text = F.trim(_col(c).cast("string"))
+    x = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,10)"))
+    return F.when(x == F.floor(x), x.try_cast("long"))
 
 
 @F.pandas_udf(T.StringType())

@@ -62,9 +62,11 @@ def block_offsets(vocabulary: DataFrame, cols: Sequence[str] = CATEGORICAL, nume
     )
 
 
-def slot_vocabulary(vocabulary: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
+def slot_vocabulary(
+    vocabulary: DataFrame, cols: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC
+) -> DataFrame:
     """(source_col, level, feature_idx) for every categorical slot."""
-    offsets = block_offsets(vocabulary, cols)
+    offsets = block_offsets(vocabulary, cols, numeric)
     return vocabulary.join(offsets, "source_col").select(
         "source_col", "level", (F.col("offset") + F.col("level_idx")).alias("feature_idx")
     )
@@ -77,7 +79,7 @@ def feature_names(vocabulary: DataFrame, cols: Sequence[str] = CATEGORICAL, nume
         [(i, c, None, c) for i, c in enumerate(numeric)],
         "feature_idx long, source_col string, level string, name string",
     )
-    slots = slot_vocabulary(vocabulary, cols).select(
+    slots = slot_vocabulary(vocabulary, cols, numeric).select(
         "feature_idx", "source_col", "level", F.concat_ws("_", "source_col", "level").alias("name")
     )
     return numeric_names.unionByName(slots)
@@ -107,7 +109,7 @@ def assemble_relational(
             F.array(*[F.struct(F.lit(i).cast("long").alias("feature_idx"), F.col(c).cast("double").alias("value")) for i, c in enumerate(numeric)])
         ).alias("_s"),
     ).select(*keep, "_s.feature_idx", "_s.value")
-    slots = slot_vocabulary(vocabulary, cols)
+    slots = slot_vocabulary(vocabulary, cols, numeric)
     cats = long_form(df, cols, keep).join(slots, ["source_col", "level"]).select(
         *keep, "feature_idx", F.lit(1.0).alias("value")
     )

@@ -150,3 +150,13 @@ def test_features_and_label_keeps_identifier_but_no_date(spark, small_dir):
     out = jobs.features_and_label_job(spark, small_dir)
     assert "date" not in out.columns and "FanDuelPts" not in out.columns
     assert splits.SPLIT_RULES == ("before", "through")
+
+
+def test_whole_number_takes_decimal_text_only(spark):
+    from courtcast.functions import whole_number
+
+    want = {"7": 7, " 12 ": 12, "41.0": 41, "10000000000000000": 10**16, "-3": -3, "1e3": 1000}
+    want |= dict.fromkeys(["7d", "0x1p3", "4.5", "Rk", "", "NaN", "99999999999999999999"])
+    rows = spark.createDataFrame([(t,) for t in want], "t string")
+    for column in ("t", rows["t"]):
+        assert {r.t: r.n for r in rows.select("t", whole_number(column).alias("n")).collect()} == want

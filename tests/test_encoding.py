@@ -73,3 +73,11 @@ def test_null_and_unseen_values_set_no_slot(spark):
     vocab = encoding.category_vocabulary(df.where("row_id = 1"))
     out = encoding.assemble_relational(df, vocab).where("row_id = 2").collect()
     assert sorted((r.feature_idx, r.value) for r in out) == [(0, 4.0), (4, 1.0)]
+
+
+def test_slots_leave_room_for_every_numeric_column(spark):
+    from courtcast.operators.encoding import feature_names
+
+    vocabulary = spark.createDataFrame([("player", "A", 0), ("player", "B", 1)], "source_col string, level string, level_idx long")
+    names = feature_names(vocabulary, ["player"], ["ranker", "prev"]).orderBy("feature_idx").collect()
+    assert [(r.feature_idx, r.name) for r in names] == [(0, "ranker"), (1, "prev"), (2, "player_A"), (3, "player_B")]
