@@ -18,14 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from courtcast.llm.common import read_table, text_groups
+from courtcast.llm.common import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"  # how piece files write a space
+CHARS = 1 << 18  # characters encoded at once
 UNKNOWN_PENALTY = 10.0  # an uncovered character scores this much below the lowest piece
 
 
@@ -201,19 +205,6 @@ class UnigramCodec:
         return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-def encoded(spark: SparkSession, codec: UnigramCodec, text: str = "text") -> Column:
-    """Ids of each whole text; a NULL or empty text has none."""
-    shared = spark.sparkContext.broadcast(codec)
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            found = [ids for group in text_groups(texts, 1 << 18) for ids in shared.value.encode(group)]
-            yield pd.Series(found, dtype=object)
-
-    return encode(text)
-
-
 def decoded(spark: SparkSession, codec: UnigramCodec, ids: str = "ids") -> Column:
     """The text of each list of ids; NULL counts as no ids."""
     shared = spark.sparkContext.broadcast(codec)
@@ -226,21 +217,45 @@ def decoded(spark: SparkSession, codec: UnigramCodec, ids: str = "ids") -> Colum
     return decode(ids)
 
 
-def encode_documents(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+
+
+def encode_documents(documents: DataFrame, model_path: str | None = None, verify: bool = False) -> DataFrame:
     """``documents`` with ``ids`` and ``n_ids``; columns of these names are replaced.
 
-    ``model_path`` is a SentencePiece file with byte pieces; by default the one in the folder that
-    TOKENIZER_DIR names.
+    A NULL or empty text has no ids. With ``verify``, ``restored`` tells whether decoding gives back
+    the text. ``model_path`` is a SentencePiece file with byte pieces; by default the one in the
+    folder that TOKENIZER_DIR names.
     """
-    codec = UnigramCodec.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    ids = encoded(documents.sparkSession, codec)
-    return documents.withColumn("ids", ids).withColumn("n_ids", F.size("ids"))
+    codec = UnigramCodec.load(model_path or default_model())
+    shared = documents.sparkSession.sparkContext.broadcast(codec)
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType(), False))]
+    added += [T.StructField("restored", T.BooleanType())] if verify else []
+    replaced = {f.name for f in added} | {"n_ids"}
+    rows = documents.select([c for c in documents.columns if c not in replaced])
+    schema = T.StructType([*rows.schema.fields, *added])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = schema.names.index("text")
+        for batch in batches:
+            # Few characters at a time: ids and search tables take many times a text's size.
+            size = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(at)), 0).to_numpy(zero_copy_only=False))
+            cuts = np.flatnonzero(np.diff(size // CHARS)) + 1
+            for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                part = batch.slice(start, end - start)
+                texts = [t or "" for t in part.column(at).to_pylist()]
+                found = shared.value.encode(texts)
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                columns = [*part.columns, pa.ListArray.from_arrays(ends, np.concatenate([*found, ends[:0]]))]
+                if verify:
+                    columns.append(pa.array([shared.value.decode(i) == t for i, t in zip(found, texts)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return rows.mapInArrow(encode, schema).withColumn("n_ids", F.size("ids"))
 
 
 def subwords_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids of every document, and whether decoding them gives back its text."""
-    codec = UnigramCodec.load(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    documents = read_table(spark, base_dir, "documents")
-    rows = documents.select("doc_id", "text", encoded(spark, codec).alias("ids"))
-    same = decoded(spark, codec) == F.coalesce("text", F.lit(""))
-    return rows.select("doc_id", "ids", F.size("ids").alias("n_ids"), same.alias("restored"))
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return encode_documents(documents, verify=True).select("doc_id", "ids", "n_ids", "restored")

@@ -175,6 +175,14 @@ def test_subwords_restore_every_text(model_path):
     assert [codec.decode(ids) for ids in codec.encode(texts)] == texts
 
 
+def test_encoded_documents(odd):
+    got = unigram.encode_documents(odd.withColumnRenamed("lang", "n_ids"), verify=True)
+    rows = got.collect()
+    assert got.columns == ["doc_id", "text", "source", "ids", "restored", "n_ids"]
+    assert len(rows) == odd.count() and all(r.restored for r in rows)
+    assert {r.doc_id: r.n_ids for r in rows}[4] == 0
+
+
 def test_subwords_are_the_best_path(model_path):
     """The library's own unigram search finds no better path over the same scores."""
     codec = unigram.UnigramCodec.load(model_path)
