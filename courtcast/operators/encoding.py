@@ -1,10 +1,9 @@
 """Categorical encoding: vocabulary fitting, slot names, sparse and dense indicator encodings.
 
 Encoding is split into *fit* (a vocabulary: the sorted distinct values of each categorical column)
-and *transform* (indicator slots per row). The vocabulary grows with the number of distinct
-players and teams, not with the number of games, so it is the only thing collected to the driver
-(to build MLlib stages or a wide projection). Rows are encoded by joining with the vocabulary,
-a small table that adaptive execution broadcasts.
+and *transform* (indicator slots per row). Rows are encoded by joining with the vocabulary, so only
+the size of each block reaches the driver. ``vector_encoder`` is the exception: a model that is
+stored with its encoder carries the vocabulary inside.
 
 Slots of a feature vector: 0 is ``ranker``; then one block per categorical column in the order
 player, team_id, game_location, opp_id, each holding that column's levels in code-point order.
@@ -16,15 +15,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.spec import CATEGORICAL, RANKER, ROW_ID
 
 NUMERIC = (RANKER,)
-# Refuse to build a wide 0/1 table beyond this many columns; use the sparse encoding instead.
-MAX_DENSE_WIDTH = 10_000
+# Levels that start with the same characters are numbered by one task.
+PREFIX_CHARS = 4
 
 
 def long_form(df: DataFrame, cols: Sequence[str] = CATEGORICAL, keep: Sequence[str] = (ROW_ID,)) -> DataFrame:
@@ -41,12 +40,17 @@ def category_vocabulary(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> Dat
     """(source_col, level, level_idx): each column's distinct non-NULL values numbered from 0.
 
     Levels are ordered by code point (Spark compares strings by their UTF-8 bytes, which orders
-    them by code point). The distinct step combines on the map side, so only distinct values
-    reach the numbering window, partitioned by column.
+    them by code point). Each task numbers the levels that share their first characters; the number
+    of levels in earlier groups is added to that.
     """
-    levels = long_form(df, cols, keep=()).distinct()
-    numbering = Window.partitionBy("source_col").orderBy("level")
-    return levels.withColumn("level_idx", (F.row_number().over(numbering) - 1).cast("long"))
+    levels = long_form(df, cols, keep=()).distinct().withColumn("_start", F.substring("level", 1, PREFIX_CHARS))
+    sizes = levels.groupBy("source_col", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("source_col").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("source_col", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbering = Window.partitionBy("source_col", "_start").orderBy("level")
+    return levels.join(offsets, ["source_col", "_start"]).select(
+        "source_col", "level", (F.col("_before") + F.row_number().over(numbering) - 1).cast("long").alias("level_idx")
+    )
 
 
 def block_offsets(vocabulary: DataFrame, cols: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC) -> DataFrame:
@@ -155,28 +159,54 @@ def vector_encoder(
     return PipelineModel([*indexers, onehot, assembler])
 
 
+def block_sizes(vocabulary: DataFrame, cols: Sequence[str] = CATEGORICAL) -> dict[str, int]:
+    """Number of levels of each categorical column."""
+    counts = {r.source_col: r["count"] for r in vocabulary.groupBy("source_col").count().collect()}
+    return {c: counts.get(c, 0) for c in cols}
+
+
+def with_level_index(df: DataFrame, vocabulary: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
+    """Add ``_<column>_idx``: the index of each row's level, NULL for NULL and unseen values."""
+    for c in cols:
+        levels = vocabulary.where(F.col("source_col") == c).select(
+            F.col("level").alias(f"_{c}_level"), F.col("level_idx").alias(f"_{c}_idx")
+        )
+        df = df.join(levels, F.col(c) == F.col(f"_{c}_level"), "left").drop(f"_{c}_level")
+    return df
+
+
+def with_indicator_vectors(df: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Add ``_<column>_vec`` for the columns in ``sizes``: a vector with one 0/1 slot per level.
+
+    ``df`` comes from ``with_level_index``. A row without a level gets a vector of zeros.
+    """
+    indexes = {c: F.coalesce(F.col(f"_{c}_idx"), F.lit(k)).cast("double") for c, k in sizes.items()}
+    known = df.select(
+        "*",
+        *[
+            x.alias(f"_{c}_place", metadata={"ml_attr": {"type": "nominal", "num_vals": sizes[c] + 1}})
+            for c, x in indexes.items()
+        ],
+    )
+    encoder: OneHotEncoderModel = OneHotEncoder(
+        inputCols=[f"_{c}_place" for c in sizes], outputCols=[f"_{c}_vec" for c in sizes], dropLast=True
+    ).fit(known.limit(0))
+    return encoder.transform(known).drop(*[f"_{c}_place" for c in sizes])
+
+
 def one_hot_dense(
     df: DataFrame,
-    labels: dict[str, list[str]],
+    vocabulary: DataFrame,
     cols: Sequence[str] = CATEGORICAL,
     keep: Sequence[str] = (ROW_ID,),
-    max_width: int = MAX_DENSE_WIDTH,
 ) -> DataFrame:
-    """One 0/1 INT column per level, in slot order, named ``<column>_<level index>``.
+    """One vector column per categorical column, named like it, with one 0/1 slot per level.
 
-    Columns are named by index, not by level text: Spark resolves names case-insensitively, so
-    spelling variants of one name ('Ann Lee', 'ANN LEE') would collide. ``feature_names`` maps
-    each index back to its level. Beyond ``max_width`` columns use the sparse encoding instead.
+    Slot ``i`` belongs to the level with index ``i`` in ``vocabulary``, so the number of levels has
+    no limit. NULL and unseen values set no slot.
     """
-    width = sum(len(labels[c]) for c in cols)
-    if width > max_width:
-        raise ValueError(f"{width} indicator columns exceed max_width={max_width}; use one_hot_sparse")
-    flags = [
-        F.col(c).eqNullSafe(F.lit(level)).cast("int").alias(f"{c}_{i}")
-        for c in cols
-        for i, level in enumerate(labels[c])
-    ]
-    return df.select(*keep, *flags)
+    encoded = with_indicator_vectors(with_level_index(df, vocabulary, cols), block_sizes(vocabulary, cols))
+    return encoded.select(*keep, *[F.col(f"_{c}_vec").alias(c) for c in cols])
 
 
 def join_feature_blocks(base: DataFrame, blocks: Sequence[DataFrame], key: str = ROW_ID) -> DataFrame:
@@ -188,17 +218,11 @@ def join_feature_blocks(base: DataFrame, blocks: Sequence[DataFrame], key: str =
 
 
 def slot_columns(
-    labels: dict[str, list[str]], cols: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC
+    sizes: dict[str, int], cols: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC
 ) -> list:
-    """Per block, the active slot of each row (NULL when none), from ``vector_encoder`` output.
-
-    The indexers put NULL and unseen values at index ``len(labels[c])``, which sets no slot.
-    """
+    """Per block, the active slot of each row (NULL when none), from ``with_level_index`` output."""
     out, offset = [], len(numeric)
     for c in cols:
-        idx = F.col(f"_{c}_idx")
-        out.append(
-            F.when(idx < F.lit(len(labels[c])), (idx + F.lit(offset)).cast("long")).alias(f"_slot_{c}")
-        )
-        offset += len(labels[c])
+        out.append((F.col(f"_{c}_idx") + F.lit(offset)).cast("long").alias(f"_slot_{c}"))
+        offset += sizes[c]
     return out

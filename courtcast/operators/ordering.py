@@ -33,6 +33,7 @@ def position_newest_first(
     """Add ``out``: the row's position in the order date desc, id desc, then ``then_desc`` desc.
 
     Positions run ``start``, ``start + 1``, ... with no gap and no repeat when the order is total.
+    Rows without a date come last.
     """
     blocked = df.withColumn("_blk", F.floor(F.col(id_col) / F.lit(block_ids)))
     hist = blocked.groupBy(date_col, "_blk").agg(F.count(F.lit(1)).alias("_n"))
@@ -44,17 +45,20 @@ def position_newest_first(
         date_col, F.coalesce(F.sum("_dn").over(earlier_days), F.lit(0)).alias("_day_offset")
     )
     earlier_blocks = (
-        Window.partitionBy(date_col).orderBy(F.desc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(f"h.{date_col}").orderBy(F.desc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = hist.join(day_offsets, date_col).select(
-        date_col,
+    same_day = F.col(f"h.{date_col}").eqNullSafe(F.col(f"d.{date_col}"))
+    offsets = hist.alias("h").join(day_offsets.alias("d"), same_day).select(
+        f"h.{date_col}",
         "_blk",
         (F.col("_day_offset") + F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0))).alias("_offset"),
     )
     inner = Window.partitionBy(date_col, "_blk").orderBy(
         F.desc(id_col), *[F.desc(c) for c in then_desc]
     )
-    ranked = blocked.join(offsets, [date_col, "_blk"]).withColumn(
+    same_block = F.col(f"b.{date_col}").eqNullSafe(F.col(f"o.{date_col}")) & F.col("b._blk").eqNullSafe(F.col("o._blk"))
+    placed = blocked.alias("b").join(offsets.alias("o"), same_block).select("b.*", "o._offset")
+    ranked = placed.withColumn(
         out, (F.col("_offset") + F.row_number().over(inner) - 1 + F.lit(start)).cast("long")
     )
     return ranked.drop("_blk", "_offset")

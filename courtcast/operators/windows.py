@@ -6,7 +6,7 @@ holds a third of the data. ``entity_window`` evaluates the same window expressio
 their frames reach at most ``back`` rows before and ``ahead`` rows after the current row:
 
 1. Count rows per entity (a map-side combined aggregate). Entities above ``hot_rows`` are hot;
-   there are at most ``rows / hot_rows`` of them, which bounds the broadcast of their names.
+   without any, a plain window per entity is the whole plan.
 2. Split each hot entity into chunks that are contiguous in the window order and hold about
    ``hot_rows`` rows. Chunk boundaries come from a histogram over (order key, id block), an
    aggregate far smaller than the data, through a running sum per entity.
@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -61,49 +60,37 @@ def entity_window(
     ``columns`` must lie within ``back`` rows before and ``ahead`` rows after the current row.
     ``hot_rows`` overrides the per-entity threshold (see module docstring).
 
-    The input is read once (persisted), and the result is checkpointed to the shared checkpoint
-    folder, so the returned frame has a short lineage and survives the loss of executors.
+    One aggregate over ``entity`` runs at once, to tell whether any entity is hot. The result itself is
+    lazy and nothing is stored. Rows with a NULL order key count as an entity's first rows.
     """
-    base_cols = df.columns
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    keyed = source.where(F.col(entity).isNotNull())
-
-    # One row per entity: small, cached, and read twice (threshold, hot list).
-    counts = keyed.groupBy(entity).agg(F.count(F.lit(1)).alias("_n")).persist()
-    total = counts.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    keyed = df.where(F.col(entity).isNotNull())
+    counts = keyed.groupBy(entity).agg(F.count(F.lit(1)).alias("_n"))
+    largest, total = counts.agg(F.coalesce(F.max("_n"), F.lit(0)), F.coalesce(F.sum("_n"), F.lit(0))).first()
     limit = _threshold(total, hot_rows)
-    # At most total / limit entities pass this filter: a proven bound for the broadcast.
-    hot = F.broadcast(counts.where(F.col("_n") > limit).select(entity, F.lit(True).alias("_hot")))
 
+    whole = columns(Window.partitionBy(entity).orderBy(*order))
+    plain = keyed.select("*", *[c.alias(n) for n, c in whole.items()])
+    names = list(whole)
+    orphans = df.where(F.col(entity).isNull()).select(
+        "*", *[F.lit(None).cast(t).alias(n) for n, t in _types(plain, names)]
+    )
+    if largest <= limit:
+        return plain.unionByName(orphans)
+
+    hot = counts.where(F.col("_n") > limit).select(entity, F.lit(True).alias("_hot"))
     flagged = keyed.join(hot, entity, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
     chunked = _assign_chunks(flagged, entity, order[0], id_col, limit)
-
     w = Window.partitionBy(entity, "_chunk").orderBy(*order)
-    built = columns(w)
-    names = list(built.keys())
-    first_pass = (
-        _with_positions(chunked, w, entity)
-        .select("*", *[c.alias(n) for n, c in built.items()])
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    first_pass = _with_positions(chunked, w, entity).select("*", *[c.alias(n) for n, c in columns(w).items()])
     interior = (~F.col("_hot")) | ((F.col("_rn") > back) & (F.col("_rd") > ahead))
-    settled = first_pass.where(interior).select(*base_cols, *names)
+    settled = first_pass.where(interior).select(*df.columns, *names)
 
     edge_span = max(back + ahead, 1)
     edges = first_pass.where(
         F.col("_hot") & ((F.col("_rn") <= edge_span) | (F.col("_rd") <= edge_span))
-    ).select(*base_cols, "_chunk", "_rn", "_rd")
-    redone = _edge_pass(edges, entity, order, base_cols, columns, back, ahead)
-
-    orphans = source.where(F.col(entity).isNull()).select(
-        *base_cols, *[F.lit(None).cast(t).alias(n) for n, t in _types(first_pass, names)]
-    )
-    try:
-        return settled.unionByName(redone).unionByName(orphans).checkpoint(eager=True)
-    finally:
-        first_pass.unpersist()
-        counts.unpersist()
-        source.unpersist()
+    ).select(*df.columns, "_chunk", "_rn", "_rd")
+    redone = _edge_pass(edges, entity, order, df.columns, columns, back, ahead)
+    return settled.unionByName(redone).unionByName(orphans)
 
 
 def _types(df: DataFrame, names: Sequence[str]):
@@ -134,7 +121,11 @@ def _assign_chunks(
         "_blk",
         F.floor(F.coalesce(F.sum("_bn").over(before), F.lit(0)) / F.lit(limit)).alias("_chunk"),
     )
-    hot_part = hot_rows.join(starts, [entity, order_key, "_blk"]).drop("_blk")
+    rows, first = hot_rows.alias("r"), starts.alias("s")
+    same = F.col(f"r.{entity}") == F.col(f"s.{entity}")
+    for key in (order_key, "_blk"):
+        same &= F.col(f"r.{key}").eqNullSafe(F.col(f"s.{key}"))
+    hot_part = rows.join(first, same).select("r.*", "s._chunk").drop("_blk")
     cold_part = df.where(~F.col("_hot")).withColumn("_chunk", F.lit(0).cast("long"))
     return cold_part.unionByName(hot_part.withColumn("_chunk", F.col("_chunk").cast("long")))
 

@@ -184,16 +184,17 @@ def normalize_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_hot_dense_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The wide 0/1 table: row id, ranker, score, date and one column per level (all clean rows)."""
+    """The 0/1 table: row id, ranker, score, date and one indicator vector per categorical column,
+    with a slot for every level (all clean rows)."""
     clean = clean_rows(spark, base_dir)
-    labels = encoding.vocabulary_labels(fitted_vocabulary(clean, "all"))
-    return encoding.one_hot_dense(clean, labels, keep=("row_id", "ranker", "FanDuelPts", "date"))
+    vocabulary = fitted_vocabulary(clean, "all").checkpoint()
+    return encoding.one_hot_dense(clean, vocabulary, keep=("row_id", "ranker", "FanDuelPts", "date"))
 
 
 def join_feature_blocks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model columns with the four indicator blocks attached by row identity."""
     clean = clean_rows(spark, base_dir)
-    labels = encoding.vocabulary_labels(fitted_vocabulary(clean, "all"))
+    vocabulary = fitted_vocabulary(clean, "all").checkpoint()
     base = clean.select("row_id", "ranker", "FanDuelPts", "date")
-    blocks = [encoding.one_hot_dense(clean, labels, cols=(c,)) for c in CATEGORICAL]
+    blocks = [encoding.one_hot_dense(clean, vocabulary, cols=(c,)) for c in CATEGORICAL]
     return encoding.join_feature_blocks(base, blocks)

@@ -56,12 +56,9 @@ def test_vector_encoder_equals_the_relational_form_and_the_dense_table(spark, sm
     relational = encoding.assemble_relational(clean, vocab)
     assert_same_rows(exploded.select("row_id", F.col("feature_idx").cast("long"), "value"), relational)
 
-    dense = encoding.one_hot_dense(clean, labels)
-    wide_cols = dense.columns[1:]
-    melted = dense.select(
-        "row_id",
-        F.posexplode(F.array(*[F.col(c).cast("double") for c in wide_cols])).alias("i", "value"),
-    ).where("value != 0").select("row_id", (F.col("i") + 1).cast("long").alias("feature_idx"), "value")
+    dense = encoding.one_hot_dense(clean, vocab)
+    blocks = [vector_to_array(c) for c in dense.columns[1:]]
+    melted = dense.select("row_id", F.posexplode(F.concat(*blocks)).alias("i", "value")).where("value != 0").select("row_id", (F.col("i") + 1).cast("long").alias("feature_idx"), "value")
     assert_same_rows(melted, relational.where("feature_idx > 0"))
 
 
@@ -81,3 +78,25 @@ def test_slots_leave_room_for_every_numeric_column(spark):
     vocabulary = spark.createDataFrame([("player", "A", 0), ("player", "B", 1)], "source_col string, level string, level_idx long")
     names = feature_names(vocabulary, ["player"], ["ranker", "prev"]).orderBy("feature_idx").collect()
     assert [(r.feature_idx, r.name) for r in names] == [(0, "ranker"), (1, "prev"), (2, "player_A"), (3, "player_B")]
+
+
+def test_blocks_of_any_width(spark):
+    """A made-up log with more levels than a table could have columns."""
+    rows = spark.range(12_000).select(
+        F.col("id").alias("row_id"), F.format_string("p%05d", "id").alias("player"), F.lit("T").alias("team_id")
+    )
+    vocabulary = encoding.category_vocabulary(rows, ("player", "team_id")).checkpoint()
+    blocks = [encoding.one_hot_dense(rows, vocabulary, (c,)) for c in ("player", "team_id")]
+    joined = encoding.join_feature_blocks(rows.select("row_id"), blocks)
+    got = joined.where("row_id % 4000 = 1").orderBy("row_id").collect()
+    assert [(r.player.size, r.player.indices.tolist(), r.team_id.toArray().tolist()) for r in got] == [
+        (12_000, [r.row_id], [1.0]) for r in got
+    ]
+    assert joined.count() == 12_000
+
+
+def test_joined_blocks_hold_each_row_once(spark, small_dir):
+    players = {r.row_id: r.player for r in clean_rows(spark, small_dir).collect()}
+    got = jobs.join_feature_blocks_job(spark, small_dir).collect()
+    assert sorted(r.row_id for r in got) == sorted(players)
+    assert all(r.player.toArray().sum() == (players[r.row_id] is not None) for r in got)

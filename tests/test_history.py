@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtcast.functions import season_start_year
 from courtcast.operators import history
+from courtcast.operators.ordering import position_newest_first
 from courtcast.plans import history as jobs
 from courtcast.plans.cleaning import clean_rows
 from tests.conftest import assert_same_rows, duck_query
@@ -131,3 +132,12 @@ def test_chunked_season_history_equals_the_plain_window(spark, odd_dir, hot_rows
         ],
     )
     assert_same_rows(got.select("row_id", "prev", "last3", "last10"), want)
+
+
+@pytest.mark.parametrize("hot_rows", [5, None])
+def test_rows_without_a_date_stay(spark, hot_rows):
+    df = _games(spark, range(50)).withColumn("date", F.when(F.col("row_id") % 5 > 0, F.col("date")))
+    got = history.previous_game(df, hot_rows=hot_rows)
+    assert_same_rows(got.select("row_id", "prev"), _plain_history(df, ()).select("row_id", "prev"))
+    places = position_newest_first(df).orderBy("pos").collect()
+    assert [r.pos for r in places] == list(range(50)) and all(r.date is None for r in places[40:])
