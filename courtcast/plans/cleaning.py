@@ -11,11 +11,21 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtcast.functions import parse_game_date, whole_number
 from courtcast.operators import cleaning, splits
-from courtcast.sources import DEFAULT_DATABASE, read_table, scan_game_log, write_table
-from courtcast.spec import CLEANING_CUTOFFS, GAME_IDENTITY, SPLIT_DATE
+from courtcast.sources import (
+    DEFAULT_DATABASE,
+    check_every_file,
+    create_partitioned_table,
+    read_table,
+    replace_partitions,
+    scan_game_log,
+    table_path,
+    write_table,
+)
+from courtcast.spec import CLEANING_CUTOFFS, GAME_IDENTITY, GAME_LOG_SCHEMA, SPLIT_DATE
 
 # ---------------------------------------------------------------------------------------------
 # Reference SQL. Clean rows: a score that is neither NULL nor NaN, a strict YYYY-MM-DD date after
@@ -191,8 +201,9 @@ def ingest_game_log_job(
 ) -> DataFrame:
     """Type the raw log, store typed rows and quarantined rows as tables, return the typed table.
 
-    The read fails if a declared column is missing. Both tables are replaced on a rerun.
+    Fails if any file lacks a declared column. Both tables are replaced on a rerun.
     """
+    check_every_file(spark, table_path(base_dir, "game_log"), GAME_LOG_SCHEMA)
     typed, quarantined = cleaning.type_game_log(scan_game_log(spark, base_dir))
     suffix = source_tag(base_dir)
     write_table(quarantined, f"game_log_quarantine_{suffix}", database)
@@ -205,14 +216,17 @@ def merge_latest_versions(
     """Upsert ``batch`` into a catalog table keyed by game identity, keeping the latest version.
 
     The merge is idempotent: replaying a batch that was already merged leaves the table as it was,
-    and older copies of a line never replace a newer one.
+    and older copies of a line never replace a newer one. The table is partitioned by month, and
+    only the months in ``batch`` are read and rewritten; a merge that fails changes nothing.
     """
-    qualified = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        batch = spark.table(qualified).unionByName(batch)
-    merged = cleaning.latest_versions(batch, GAME_IDENTITY)
-    # The target is also an input of the merge: cut the lineage before replacing it.
-    return write_table(merged.checkpoint(), table, database)
+    month = F.coalesce(F.nullif(F.regexp_extract("date", "^[0-9]{4}-[0-9]{2}", 0), F.lit("")), F.lit("other"))
+    schema = T.StructType([*batch.schema.fields, T.StructField("month", T.StringType())])
+    qualified = create_partitioned_table(spark, table, schema, "month", database)
+    target = spark.table(qualified)
+    existing = target.join(batch.select(month.alias("month")).distinct(), "month", "left_semi")
+    merged = cleaning.latest_versions(existing.select(*batch.columns).unionByName(batch), GAME_IDENTITY)
+    replace_partitions(merged.withColumn("month", month), qualified, "month")
+    return spark.table(qualified).select(*batch.columns)
 
 
 def upsert_game_log_job(

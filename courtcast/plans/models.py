@@ -9,12 +9,14 @@ job; only vocabularies, model parameters and metric rows reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ from courtcast.spec import CATEGORICAL, HISTORY_SIZES, RANKER, SPLIT_DATE
 
 MODELS = ("linear_regression", "elastic_net", "random_forest", "svr")
 ALPHAS = (1.0, 1e-3, 1e-4)
+# Designs hold about this many rows per partition, in eight partitions at least. The forest's samples follow
+# the partitions, so their number depends on the data alone, never on the machine.
+ROWS_PER_PARTITION = 250_000
 
 
 @dataclass
@@ -37,7 +42,6 @@ class Design:
     width: int
     names: DataFrame
     numeric: tuple[str, ...]
-    labels: dict[str, list[str]]
 
     @property
     def train(self) -> DataFrame:
@@ -76,28 +80,25 @@ def design(
         numeric = numeric + ("prev", *[f"last{n}" for n in history_sizes])
     rows = rows.withColumn("_train", splits.is_train(split_rule, cutoff))
     fit_rows = rows if vocab_fit == "all" else rows.where("_train")
-    vocab = encoding.category_vocabulary(fit_rows)
-    labels = encoding.vocabulary_labels(vocab)
+    vocab = encoding.category_vocabulary(fit_rows).checkpoint()
+    sizes = encoding.block_sizes(vocab)
     names = encoding.feature_names(vocab, numeric=numeric)
-    encoder = encoding.vector_encoder(labels, rows, numeric=numeric)
-    encoded = encoder.transform(rows.withColumn(RANKER, F.col(RANKER).cast("double")))
+    indexed = encoding.with_level_index(rows.withColumn(RANKER, F.col(RANKER).cast("double")), vocab)
+    assembler = VectorAssembler(inputCols=[*numeric, *[f"_{c}_vec" for c in sizes]], outputCol="features")
+    encoded = assembler.transform(encoding.with_indicator_vectors(indexed, sizes))
     frame = encoded.select(
         "row_id",
         F.col("FanDuelPts").alias("label"),
         "_train",
         "features",
         *numeric,
-        *encoding.slot_columns(labels, numeric=numeric),
+        *encoding.slot_columns(sizes, numeric=numeric),
     )
-    # Small inputs arrive as few files and hence few partitions; spread the design over every core
-    # so the fits run in parallel. Large inputs already have more partitions than cores.
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        frame = frame.repartition(cores, "row_id")
+    parts = max(8, math.ceil(clean.count() / ROWS_PER_PARTITION))
+    frame = frame.repartition(parts, "row_id").sortWithinPartitions("row_id")
     if persist:
         frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    width = len(numeric) + sum(len(v) for v in labels.values())
-    return Design(frame, width, names, numeric, labels)
+    return Design(frame, len(numeric) + sum(sizes.values()), names, numeric)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from courtcast.sources.tables import (
     DEFAULT_DATABASE,
+    check_every_file,
     create_partitioned_table,
     replace_partitions,
     table_property,
@@ -16,6 +17,7 @@ from courtcast.sources.tables import (
 
 __all__ = [
     "DEFAULT_DATABASE",
+    "check_every_file",
     "create_partitioned_table",
     "replace_partitions",
     "table_property",

@@ -8,6 +8,7 @@ a changed type fails fast instead of silently turning into NULLs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtcast.spec import SCHEMAS
@@ -45,6 +46,19 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+def check_every_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raise ``SchemaMismatch``, naming the file, if any file at ``path`` lacks a declared column.
+
+    A reader fills a missing column with NULLs, so only files where some column is NULL throughout
+    can lack one. One aggregate over the table finds them; then their footers are read.
+    """
+    filled = [F.count(f.name).alias(f.name) for f in schema.fields]
+    per_file = read_declared(spark, path, schema).groupBy(F.col("_metadata.file_path").alias("_file")).agg(*filled)
+    suspects = per_file.where(F.least(*[F.col(f.name) for f in schema.fields]) == 0).select("_file")
+    for row in suspects.toLocalIterator():
+        _check_schema(spark.read.parquet(row["_file"]).schema, schema, row["_file"])
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of the workload from ``base_dir``; known tables use their declared schema."""
     path = table_path(base_dir, name)
@@ -110,14 +124,32 @@ def table_property(spark: SparkSession, qualified: str, key: str) -> str | None:
     return None
 
 
-def replace_partitions(df: DataFrame, qualified: str) -> None:
-    """Overwrite exactly the partitions present in ``df``; other partitions stay untouched."""
+def replace_partitions(
+    df: DataFrame, qualified: str, partition_by: str, touched: DataFrame | None = None
+) -> None:
+    """Overwrite exactly the partitions present in ``df``; other partitions stay untouched.
+
+    ``touched`` may list further values of the partition column whose partitions become empty when
+    ``df`` has no rows for them. Spark swaps partitions in when all new files are written, so a
+    failed write leaves the table as it was. Each partition is written by few tasks; large ones
+    are split.
+    """
     spark = df.sparkSession
     columns = spark.table(qualified).columns
+    emptied = []
+    if touched is not None:
+        emptied = touched.join(df.select(partition_by).distinct(), partition_by, "left_anti").collect()
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")
     try:
-        df.select(*columns).write.insertInto(qualified, overwrite=True)
+        df.select(*columns).hint("rebalance", partition_by).write.insertInto(qualified, overwrite=True)
+        others = ", ".join(f"`{c}`" for c in columns if c != partition_by)
+        nothing = spark.createDataFrame([], spark.table(qualified).schema)
+        for row in emptied:
+            spark.sql(
+                f"INSERT OVERWRITE {qualified} PARTITION (`{partition_by}` = {row[0]!r}) SELECT {others} FROM {{nothing}}",
+                nothing=nothing,
+            )
     finally:
         spark.conf.set(key, before)

@@ -3,13 +3,13 @@
 New files of the raw log are read as a stream. Each micro-batch is merged into a *lines* table
 that keeps the latest loaded version of every game line (identity: the raw texts of date, player,
 team, opponent, location and ranker). The lines table is partitioned by the raw date text, and a
-batch rewrites only the date partitions it touches, so the cost of a batch follows the batch, not
+batch rewrites only the date partitions it touches, so the cost of a merge follows the batch, not
 the table. Late rows, however late, land in their own date partition and replace older versions.
 
 Optionally a *form* table keeps every clean game's player history (previous score and trailing
 means) current: after each merge, the history of the players a batch touched is recomputed and
 their rows are replaced in the player buckets they live in. A late game therefore updates the
-history of that player's later games.
+history of that player's later games. This step reads the lines of all dates.
 
 Progress lives in a checkpoint under the shared work directory; the merge is idempotent, so a
 batch replayed after a failure or restart leaves both tables as they were.
@@ -57,7 +57,7 @@ def merge_batch(batch: DataFrame, lines: str) -> None:
     existing = current.join(touched, current["date"].eqNullSafe(touched["date"]), "left_semi")
     merged = cleaning.latest_versions(existing.unionByName(batch), GAME_IDENTITY)
     # The touched partitions are both read and replaced: cut the lineage first.
-    replace_partitions(merged.checkpoint(), lines)
+    replace_partitions(merged.checkpoint(), lines, "date")
 
 
 def _bucket(col: str = "player"):
@@ -83,15 +83,16 @@ def refresh_form(batch: DataFrame, lines: str, form: str, sizes: Sequence[int] =
     players = batch.select("player").distinct()
     clean = cleaning.clean_game_log(spark.table(lines))
     affected = clean.join(players, clean["player"].eqNullSafe(players["player"]), "left_semi")
-    fresh = history.player_history(
-        affected.select("row_id", "player", "date", "FanDuelPts"), sizes
-    ).withColumn("bucket", _bucket().cast("int"))
+    # The history reads its input several times: keep the few columns of these players' lines.
+    games = affected.select("row_id", "player", "date", "FanDuelPts").checkpoint()
+    fresh = history.player_history(games, sizes).withColumn("bucket", _bucket().cast("int"))
     touched = players.select(_bucket().cast("int").alias("bucket")).distinct()
     current = spark.table(form)
     kept = current.join(touched, "bucket", "left_semi").join(
         players, current["player"].eqNullSafe(players["player"]), "left_anti"
     )
-    replace_partitions(kept.unionByName(fresh.select(*current.columns)).checkpoint(), form)
+    rows = kept.unionByName(fresh.select(*current.columns)).checkpoint()
+    replace_partitions(rows, form, "bucket", touched)
 
 
 def run_ingest(

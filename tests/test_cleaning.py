@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from courtcast.functions import parse_game_date, whole_number
 from courtcast.operators import cleaning, splits
 from courtcast.plans import cleaning as jobs
+from courtcast.sources import SchemaMismatch, scan_game_log
 from courtcast.spec import GAME_IDENTITY, GAME_LOG_SCHEMA
-from tests.conftest import assert_same_rows, duck_query
+from tests.conftest import Result, assert_same_rows, duck_query
 
 CASES = [
     (jobs.scan_game_log_job, jobs.SCAN_GAME_LOG_SQL),
@@ -160,3 +161,23 @@ def test_whole_number_takes_decimal_text_only(spark):
     rows = spark.createDataFrame([(t,) for t in want], "t string")
     for column in ("t", rows["t"]):
         assert {r.t: r.n for r in rows.select("t", whole_number(column).alias("n")).collect()} == want
+
+
+def test_file_without_a_declared_column_is_named(spark, small_dir, tmp_path):
+    raw = scan_game_log(spark, small_dir).limit(20)
+    raw.coalesce(1).write.parquet(f"{tmp_path}/game_log.parquet")
+    jobs.ingest_game_log_job(spark, str(tmp_path), database="schema_test")
+    raw.drop("FanDuelPts").coalesce(1).write.mode("append").parquet(f"{tmp_path}/game_log.parquet")
+    with pytest.raises(SchemaMismatch, match="part-.*FanDuelPts"):
+        jobs.ingest_game_log_job(spark, str(tmp_path), database="schema_test")
+
+
+def test_failed_merge_leaves_the_target(spark, small_dir):
+    raw = scan_game_log(spark, small_dir)
+    merged = jobs.merge_latest_versions(spark, raw, "failing", "merge_test")
+    before = Result(merged.columns, [tuple(r) for r in merged.collect()])
+    broken = raw.withColumn("FanDuelPts", F.when(F.col("row_id") > 50, F.raise_error(F.lit("broken"))).otherwise(1.0))
+    with pytest.raises(Exception, match="broken"):
+        jobs.merge_latest_versions(spark, broken, "failing", "merge_test")
+    assert_same_rows(spark.table("merge_test.failing").select(*raw.columns), before)
+    assert_same_rows(jobs.merge_latest_versions(spark, raw.limit(30), "failing", "merge_test"), before)

@@ -131,3 +131,55 @@ def test_alpha_sweep_shows_the_default_predicting_the_mean(spark, small_dir):
     assert set(rows) == set(models.ALPHAS)
     assert rows[1e-4].nonzero >= rows[1.0].nonzero
     assert rows[1e-4].rmse <= rows[1.0].rmse
+
+
+@pytest.mark.parametrize(
+    "job,names",
+    [
+        (models.compare_models_dense_job, set(models.MODELS)),
+        (models.sparse_holdout_job, {"random_forest", "svr"}),
+        (models.dense_two_model_run_job, {"random_forest", "svr"}),
+    ],
+)
+def test_whole_comparisons(spark, small_dir, job, names):
+    rule = "through" if job is models.sparse_holdout_job else "before"
+    mean = models.training_mean_baseline(clean_rows(spark, small_dir), rule).first()
+    rows = {r.model: r for r in job(spark, small_dir).collect()}
+    assert set(rows) == names
+    assert {(r.n_train, r.n_test) for r in rows.values()} == {(mean.n_train, mean.n_test)}
+    assert rows["random_forest"].rmse < mean.rmse
+
+
+def test_stored_model_predicts_like_a_direct_fit(spark, small_dir):
+    assert_same_rows(
+        models.predict_job(spark, small_dir), models.linear_regression_job(spark, small_dir), rel=1e-6
+    )
+
+
+def test_history_model_reaches_the_minimum(spark, small_dir):
+    d = models.design(clean_rows(spark, small_dir), "train", "before", history_sizes=models.HISTORY_SIZES)
+    X, y, _ = _dense(d, d.train)
+    Xt, yt, _ = _dense(d, d.test)
+    d.release()
+    design = np.c_[X, np.ones(len(y))]
+    coef, *_ = np.linalg.lstsq(design, y, rcond=None)
+    row = models.linear_with_history_job(spark, small_dir).first()
+    assert (row.n_train, row.n_test) == (len(y), len(yt))
+    assert row.rmse == pytest.approx(np.sqrt(np.mean((np.c_[Xt, np.ones(len(yt))] @ coef - yt) ** 2)), rel=1e-3)
+
+
+def test_registered_experiments_are_all_scored(spark, small_dir):
+    got = models.run_registered_experiments_job(spark, small_dir, "experiments_test")
+    runs = spark.read.parquet(f"{small_dir}/experiments.parquet")
+    assert {r.experiment_id for r in got.select("experiment_id").distinct().collect()} == {
+        r.experiment_id for r in runs.select("experiment_id").collect()
+    }
+    assert got.where("prediction IS NULL OR isnan(prediction)").isEmpty()
+
+
+def test_svr_sums_do_not_depend_on_partitions(small_design):
+    d = small_design
+    few, many = (
+        svr.fit_svr(d.train.repartition(n), d.width, d.numeric, d.slots, components=16, max_iter=3) for n in (2, 40)
+    )
+    assert np.allclose(few.coef, many.coef)

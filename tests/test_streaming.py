@@ -69,3 +69,21 @@ def test_streaming_jobs_match_sql(spark, small_dir):
         streams.streaming_player_form_job(spark, small_dir, database="stream_test_jobs"),
         duck_query(small_dir, streams.STREAMING_PLAYER_FORM_SQL),
     )
+
+
+def test_form_row_goes_with_its_only_game(spark, small_dir, tmp_path):
+    """A newer version of a game line without a score takes the player's only game away."""
+    raw = scan_game_log(spark, small_dir)
+    game = cleaning.clean_game_log(raw).select("row_id").limit(1)
+    first = raw.join(game, "row_id", "left_semi").select(*raw.columns)
+    later = first.withColumn("row_id", F.col("row_id") + 1_000_000).withColumn("FanDuelPts", F.lit(None).cast("double"))
+    later = later.withColumn("ingested_at", F.expr("ingested_at + INTERVAL 1 DAY"))
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    counts = []
+    for i, part in enumerate((first, later)):
+        _deliver(part, str(folder), i)
+        source = ingest.game_log_stream(spark, str(folder), pattern="batch_*.parquet")
+        _, form = ingest.run_ingest(spark, source, "log", "stream_test_removed", with_form=True)
+        counts.append(ingest.player_form(spark, form).count())
+    assert counts == [1, 0]
