@@ -130,6 +130,9 @@ def run_ingest(
         .start()
     )
     query.awaitTermination()
+    # Batches run in a session of their own; this one must list the tables' files anew.
+    for table in filter(None, (lines, form)):
+        spark.catalog.refreshTable(table)
     return lines, form
 
 
