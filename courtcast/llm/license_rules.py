@@ -1,7 +1,7 @@
 """Recognise licences from sentences and the order they come in.
 
-A text is cut into sentences, each is normalised (lower case, letters and digits only) and looked up
-among known licence sentences. What remains is a short sequence of sentence identifiers. Licence
+A text is normalised (lower case, letters and digits only) and cut at line ends and sentence ends.
+Known licence sentences are looked up among the parts and runs of parts. What remains is a short sequence of sentence identifiers. Licence
 rules are identifier sequences, tried in order, longer ones first; a rule that matches takes its
 sentences out, so a general rule can't claim part of a specific one.
 """
@@ -78,20 +78,26 @@ RULES = (
     ("all-rights-reserved", ("rights-reserved",)),
 )
 
-# Sentences end at a line's end that closes one, or at closing punctuation before white space. Line
-# ends inside a paragraph don't: licence texts are often wrapped.
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n"
+# A part of a text ends at a line's end and at closing punctuation before white space. Licence texts
+# are often wrapped, so a known sentence may cover several parts in a row.
+PART_END = r"(?<=[.;:!?])\s+|\R"
 
 
 def sentence_identifiers(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
-    """Identifiers of the known sentences in a text, in order; empty for NULL."""
+    """Identifiers of the known sentences in a text, in order; empty for NULL.
+
+    A sentence is found where it fills one part of the text or several in a row. Where several
+    sentences start, the longest one counts.
+    """
     known = F.create_map(*[F.lit(x) for name, words in sentences.items() for x in (words, name)])
-    longest = max(map(len, sentences.values()))
-    parts = F.split(F.coalesce(text, F.lit("")), SENTENCE_END)
-    # Much longer parts can't be a known sentence, whatever punctuation they hold.
-    short = F.filter(parts, lambda s: F.length(s) <= 4 * longest)
-    plain = F.transform(short, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.filter(F.transform(plain, lambda s: F.try_element_at(known, s)), lambda s: s.isNotNull())
+    parts = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), PART_END, "\n")
+    parts = F.regexp_replace(parts, r"[^\p{L}\p{N}\n]+", " ")
+    parts = F.regexp_replace(parts, r" ?\n[ \n]*", "\n")
+    longest_first = sorted(sentences.values(), key=len, reverse=True)
+    pattern = r"\n(" + "|".join(words.replace(" ", r"[ \n]") for words in longest_first) + r")(?=\n)"
+    found = F.regexp_extract_all(parts, F.lit(pattern), F.lit(1))
+    names = F.transform(found, lambda s: F.element_at(known, F.translate(s, "\n", " ")))
+    return F.coalesce(names, F.array().cast("array<string>"))
 
 
 def matched_rules(identifiers: Column, rules=RULES) -> Column:

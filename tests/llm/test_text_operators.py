@@ -164,6 +164,23 @@ def test_licence_order_decides(spark):
     }
 
 
+def licences_of(spark, *texts: str) -> list[list[str]]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licences for r in license_rules.find_licences(rows).orderBy("doc_id").collect()]
+
+
+def test_licence_lines_stand_alone(spark):
+    """Neither the lines around a licence line nor its own wrapping hide it."""
+    wrapped = license_rules.SENTENCES["permission-any-purpose"].replace(" ", "\n * ", 9)
+    assert licences_of(
+        spark,
+        "name | size\nReleased under the MIT License.",
+        "A heading\r\nLicensed under CC BY 4.0\r\nno full stop",
+        f"/* A heading\n * {wrapped}\n * more */",
+        "It was not released under the MIT License.",
+    ) == [["MIT"], ["CC-BY-4.0"], ["ISC"], []]
+
+
 @pytest.fixture(scope="module")
 def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], unigram.MODEL_FILE)
