@@ -19,7 +19,7 @@ SENTENCES = {
     "apache-2-short": "licensed under the apache license version 2 0",
     "apache-2-grant": 'licensed under the apache license version 2 0 the license',
     "apache-2-comply": "you may not use this file except in compliance with the license",
-    "apache-2-copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
+    "apache-2-copy": "you may obtain a copy of the license at",
     "mit-short": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
     "gpl-3-short": "this work is licensed under the gnu general public license version 3",
@@ -60,11 +60,22 @@ SENTENCES = {
     ),
 }
 
+# Further wordings of the sentences above, and the identifier each one gets.
+OTHER_WORDINGS = {
+    "the asf licenses this file to you under the apache license version 2 0 the license": "apache-2-grant",
+    "you may obtain a copy of the license at http www apache org licenses license 2 0": "apache-2-copy",
+    "you may obtain a copy of the license at https www apache org licenses license 2 0": "apache-2-copy",
+}
+
+KNOWN = {words: name for name, words in SENTENCES.items()} | OTHER_WORDINGS
+
 # Licences and the sentences that state them, in order.
 RULES = (
     ("BSD-3-Clause", ("redistribution-conditions", "source-keeps-notice", "binary-keeps-notice", "no-endorsement")),
     ("BSD-2-Clause", ("redistribution-conditions", "source-keeps-notice", "binary-keeps-notice")),
     ("Apache-2.0", ("apache-2-grant", "apache-2-comply", "apache-2-copy")),
+    ("Apache-2.0", ("apache-2-grant", "apache-2-comply")),
+    ("Apache-2.0", ("apache-2-grant",)),
     ("MIT", ("permission-free-of-charge", "notice-in-all-copies")),
     ("ISC", ("permission-any-purpose",)),
     ("Apache-2.0", ("apache-2-short",)),
@@ -83,17 +94,18 @@ RULES = (
 PART_END = r"(?<=[.;:!?])\s+|\R"
 
 
-def sentence_identifiers(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
-    """Identifiers of the known sentences in a text, in order; empty for NULL.
+def sentence_identifiers(text: Column, sentences: dict[str, str] = KNOWN) -> Column:
+    """Identifiers of the known sentences in a text, in order; empty for NULL. ``sentences`` maps
+    normalised wordings to identifiers.
 
     A sentence is found where it fills one part of the text or several in a row. Where several
     sentences start, the longest one counts.
     """
-    known = F.create_map(*[F.lit(x) for name, words in sentences.items() for x in (words, name)])
+    known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
     parts = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), PART_END, "\n")
     parts = F.regexp_replace(parts, r"[^\p{L}\p{N}\n]+", " ")
     parts = F.regexp_replace(parts, r" ?\n[ \n]*", "\n")
-    longest_first = sorted(sentences.values(), key=len, reverse=True)
+    longest_first = sorted(sentences, key=len, reverse=True)
     pattern = r"\n(" + "|".join(words.replace(" ", r"[ \n]") for words in longest_first) + r")(?=\n)"
     found = F.regexp_extract_all(parts, F.lit(pattern), F.lit(1))
     names = F.transform(found, lambda s: F.element_at(known, F.translate(s, "\n", " ")))

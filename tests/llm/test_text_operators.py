@@ -181,6 +181,27 @@ def test_licence_lines_stand_alone(spark):
     ) == [["MIT"], ["CC-BY-4.0"], ["ISC"], []]
 
 
+APACHE_HEADER = """\
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS."""
+
+
+def test_apache_header(spark):
+    commented = "\n".join(f"# {line}".rstrip() for line in APACHE_HEADER.split("\n"))
+    in_one_line = " ".join(APACHE_HEADER.split())
+    grant_only = APACHE_HEADER.split("\n")[0]
+    texts = [APACHE_HEADER, commented + "\nimport os", in_one_line, grant_only]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = license_rules.find_licences(rows).collect()
+    assert [(r.licences, r.unmatched) for r in found] == [(["Apache-2.0"], [])] * 4
+
+
 @pytest.fixture(scope="module")
 def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], unigram.MODEL_FILE)
