@@ -8,6 +8,8 @@ sentences out, so a general rule can't claim part of a specific one.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,6 @@ SENTENCES = {
     "apache-2-copy": "you may obtain a copy of the license at",
     "mit-short": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
-    "gpl-3-short": "this work is licensed under the gnu general public license version 3",
-    "gpl-3-licensed": "licensed under the gnu general public license version 3",
     "cc-by-nc-4": "licensed under cc by nc 4 0",
     "cc-by-4": "licensed under cc by 4 0",
     "cc-by-sa-4": "licensed under cc by sa 4 0",
@@ -58,6 +58,60 @@ SENTENCES = {
         "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission"
     ),
+    "mpl-2-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-2-licensed": "licensed under the mozilla public license version 2 0",
+    "epl-2-notice": (
+        "this program and the accompanying materials are made available under the terms of the eclipse public "
+        "license 2 0 which is available at https www eclipse org legal epl 2 0"
+    ),
+    "unlicense-notice": "this is free and unencumbered software released into the public domain",
+    "boost-1-notice": "distributed under the boost software license version 1 0",
+    "zlib-permission": (
+        "permission is granted to anyone to use this software for any purpose including commercial applications "
+        "and to alter it and redistribute it freely subject to the following restrictions"
+    ),
+}
+
+# GNU licences: (start of the identifiers, licence, its name in a notice, version).
+GNU = (
+    ("gpl-2", "GPL-2.0", "gnu general public license", "2"),
+    ("gpl-3", "GPL-3.0", "gnu general public license", "3"),
+    ("lgpl-2", "LGPL-2.0", "gnu library general public license", "2"),
+    ("lgpl-2-lesser", "LGPL-2.0", "gnu lesser general public license", "2"),
+    ("lgpl-2.1", "LGPL-2.1", "gnu lesser general public license", "2 1"),
+    ("lgpl-3", "LGPL-3.0", "gnu lesser general public license", "3"),
+    ("agpl-3", "AGPL-3.0", "gnu affero general public license", "3"),
+)
+# What their notices say. The words before ("This program is free software") end with a colon or semicolon.
+_MAY = "you can redistribute it and or modify it under the terms"
+_BY = "as published by the free software foundation"
+GNU_NOTICES = {
+    "or-later": f"{_MAY} of the {{name}} {_BY} either version {{version}} of the license or at your option any later version",
+    "only": f"{_MAY} of the {{name}} {_BY} version {{version}} of the license",
+    "only-named": f"{_MAY} of the {{name}} version {{version}} {_BY}",
+    "only-conditions": f"{_MAY} and conditions of the {{name}} version {{version}} {_BY}",
+    "only-version": f"{_MAY} of version {{version}} of the {{name}} {_BY}",
+    "short": "this work is licensed under the {name} version {version}",
+    "licensed": "licensed under the {name} version {version}",
+    "licensed-or-later": "licensed under the {name} version {version} or later",
+}
+SENTENCES |= {
+    f"{start}-{notice}": words.format(name=name, version=version)
+    for start, _, name, version in GNU
+    for notice, words in GNU_NOTICES.items()
+}
+
+# Licences that an SPDX-License-Identifier line may name.
+SPDX = """
+    0BSD AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-3.0 CC-BY-4.0
+    CC-BY-NC-4.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-4.0 CC-BY-ND-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0
+    EPL-1.0 EPL-2.0 EUPL-1.2 GPL-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MIT-0 MPL-1.1 MPL-2.0
+    MS-PL OFL-1.1 PostgreSQL PSF-2.0 Python-2.0 Unlicense WTFPL Zlib
+""".split()
+# GNU identifiers also say which versions may be used; the licence is the same.
+SPDX_IDS = {x + end: x for x in SPDX for end in (("", "-only", "-or-later") if "GPL-" in x else ("",))}
+SENTENCES |= {
+    f"spdx-{x.lower()}": "spdx license identifier " + x.lower().replace("-", " ").replace(".", " ") for x in SPDX_IDS
 }
 
 # Further wordings of the sentences above, and the identifier each one gets.
@@ -81,11 +135,17 @@ RULES = (
     ("Apache-2.0", ("apache-2-short",)),
     ("MIT", ("mit-short",)),
     ("MIT", ("mit-licensed",)),
-    ("GPL-3.0", ("gpl-3-short",)),
-    ("GPL-3.0", ("gpl-3-licensed",)),
+    *[(licence, (f"{start}-{notice}",)) for start, licence, _, _ in GNU for notice in GNU_NOTICES],
+    ("MPL-2.0", ("mpl-2-notice",)),
+    ("MPL-2.0", ("mpl-2-licensed",)),
+    ("EPL-2.0", ("epl-2-notice",)),
+    ("Unlicense", ("unlicense-notice",)),
+    ("BSL-1.0", ("boost-1-notice",)),
+    ("Zlib", ("zlib-permission",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
     ("CC-BY-4.0", ("cc-by-4",)),
+    *[(licence, (f"spdx-{x.lower()}",)) for x, licence in SPDX_IDS.items()],
     ("all-rights-reserved", ("rights-reserved",)),
 )
 
@@ -93,6 +153,10 @@ RULES = (
 # are often wrapped, so a known sentence may cover several parts in a row.
 PART_END = r"(?<=[.;:!?])\s+|\R"
 
+# An SPDX line may join several licences, or add an exception to one; each name gets a line of its own.
+SPDX_LINE = "SPDX-License-Identifier:"
+SPDX_JOIN = rf"[ )](?i:or|and|with)[ (](?<={SPDX_LINE}[^\n]{{1,200}})"
+
 
 def sentence_identifiers(text: Column, sentences: dict[str, str] = KNOWN) -> Column:
     """Identifiers of the known sentences in a text, in order; empty for NULL. ``sentences`` maps
@@ -101,7 +165,9 @@ def sentence_identifiers(text: Column, sentences: dict[str, str] = KNOWN) -> Col
     A sentence is found where it fills one part of the text or several in a row. Where several
     sentences start, the longest one counts.
     """
-    known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
+    known = F.from_json(F.lit(json.dumps(sentences)), "map<string, string>")
+    joined = F.regexp_replace(text, SPDX_JOIN, f"\n{SPDX_LINE} ")
+    text = F.when(F.contains(text, F.lit(SPDX_LINE)), joined).otherwise(text)
     parts = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), PART_END, "\n")
     parts = F.regexp_replace(parts, r"[^\p{L}\p{N}\n]+", " ")
     parts = F.regexp_replace(parts, r" ?\n[ \n]*", "\n")
@@ -116,12 +182,8 @@ def matched_rules(identifiers: Column, rules=RULES) -> Column:
     """struct(licences, left): the licences whose rules match the sequence, in the rules' order,
     and the identifiers that no rule took."""
     sequence = F.concat(F.lit("|"), F.array_join(identifiers, "||"), F.lit("|"))
-    table = F.array(
-        *[
-            F.struct(F.lit(name).alias("name"), F.lit("".join(f"|{x}|" for x in ids)).alias("ids"))
-            for name, ids in rules
-        ]
-    )
+    table = [{"name": name, "ids": "".join(f"|{x}|" for x in ids)} for name, ids in rules]
+    table = F.from_json(F.lit(json.dumps(table)), "array<struct<name: string, ids: string>>")
     none = F.array().cast("array<string>")
     return F.aggregate(
         table,

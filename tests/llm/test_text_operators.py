@@ -202,6 +202,38 @@ def test_apache_header(spark):
     assert [(r.licences, r.unmatched) for r in found] == [(["Apache-2.0"], [])] * 4
 
 
+GNU_NOTICE = """\
+    This {0} is free software{1} you can redistribute it and/or modify
+    it under the terms of the GNU {2} Public License as published by
+    the Free Software Foundation{3} either version {4} of the License, or
+    (at your option) any later version.
+
+    This {0} is distributed in the hope that it will be useful,"""
+
+
+def test_common_notices(spark):
+    assert licences_of(
+        spark,
+        GNU_NOTICE.format("program", ":", "General", ",", "3"),
+        GNU_NOTICE.format("program", ";", "General", ";", "2"),
+        GNU_NOTICE.format("library", ";", "Lesser General", ";", "2.1"),
+        GNU_NOTICE.format("program", ":", "Affero General", ",", "3"),
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+        " * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+    ) == [["GPL-3.0"], ["GPL-2.0"], ["LGPL-2.1"], ["AGPL-3.0"], ["MPL-2.0"]]
+
+
+def test_spdx_lines(spark):
+    assert licences_of(
+        spark,
+        "#!/bin/sh\n# SPDX-License-Identifier: BSD-3-Clause\necho",
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */",
+        "// SPDX-License-Identifier: LGPL-3.0-or-later\n// this and that",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT OR Zlib",
+    ) == [["BSD-3-Clause"], ["GPL-2.0", "MIT"], ["LGPL-3.0"], ["Apache-2.0", "MIT", "Zlib"]]
+
+
 @pytest.fixture(scope="module")
 def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], unigram.MODEL_FILE)
