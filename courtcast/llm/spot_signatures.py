@@ -21,7 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm.common import read_table
+from courtcast.llm.common import read_table, stored
 
 # Common words of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -108,6 +108,57 @@ def spot_fingerprint(text: str = "text") -> Column:
     return of(text)
 
 
+def _sets(fingerprints: pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(bytes.fromhex(f), ">u4").astype(np.uint32) for f in fingerprints]
+
+
+def near_copies(documents: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """All pairs (a, b, likeness) of documents, ``a`` < ``b``, whose likeness is ``least`` or more.
+
+    Documents with equal fingerprints stand for each other: each is paired with the smallest id
+    among them, and only that one is paired with other documents. Ids must be unique and not NULL.
+
+    Sets are partitioned by length, so that a set can only be like those of its own partition and
+    of the next. There, two sets meet if they share one of their rarest signatures: sets that are
+    alike lack too few of each other's signatures to differ in all of these.
+    """
+    if not 0 < least <= 1:
+        raise ValueError(f"least must be above 0 and at most 1, not {least}")
+    found = documents.select(F.col(doc_id).alias("id"), spot_fingerprint(text).alias("fingerprint"))
+    found = stored(found, "fingerprints")
+    id_type = dict(found.dtypes)["id"]
+    classes = stored(found.groupBy("fingerprint").agg(F.min("id").alias("id")), "classes")
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, one in zip(batch["id"], _sets(batch["fingerprint"])):
+                yield pd.DataFrame({"id": key, "n": len(one), "signature": one.astype(np.int64)})
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = zip(_sets(batch.pop("of_a")), _sets(batch.pop("of_b")))
+            batch["likeness"] = [likeness_above(a, b, least) for a, b in sets]
+            yield batch[batch["likeness"] > 0]
+
+    full = classes.where("fingerprint <> ''")
+    each = stored(full.mapInPandas(spread, f"id {id_type}, n long, signature long"), "signatures")
+    each = each.join(each.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")), "signature")
+    ordered = each.groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "signature"))).alias("all"))
+    enough = (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int")
+    width = math.log(1 / least) + 1e-9
+    part = F.floor(F.log("n") / width).alias("part")
+    rare = ordered.select("id", part, F.explode(F.slice("all", 1, enough)).alias("_s"))
+    rare = stored(rare.where("_s.sets > 1").select("id", "part", "_s.signature"), "rare")
+    shorter = rare.select("signature", (F.col("part") + 1).alias("part"), F.col("id").alias("b"), F.lit(True).alias("up"))
+    same = rare.select("signature", "part", F.col("id").alias("b"), F.lit(False).alias("up"))
+    met = rare.join(same.union(shorter), ["signature", "part"]).where("up OR id < b")
+    pairs = met.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+    pairs = pairs.join(full.toDF("of_a", "a"), "a").join(full.toDF("of_b", "b"), "b")
+    alike = pairs.select("a", "b", "of_a", "of_b").mapInPandas(compare, f"a {id_type}, b {id_type}, likeness double")
+    copies = found.join(classes.toDF("fingerprint", "a"), "fingerprint").where("a <> id")
+    return alike.union(copies.select("a", F.col("id").alias("b"), F.lit(1.0).alias("likeness")))
+
+
 def with_next_text(documents: DataFrame, doc_id: str = "doc_id", parts: int | None = None) -> DataFrame:
     """Rows (block, last, doc_id, text) such that each document and the one after it in the order
     of ``doc_id`` are in one block; after the last document comes the first.

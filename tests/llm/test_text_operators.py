@@ -116,6 +116,26 @@ def test_signatures_of_odd_texts(spark):
     assert spot_signatures.likeness(a, a) == 1 and spot_signatures.likeness(a, b) < 0.1
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_near_copies_match_brute_force(spark, least):
+    texts = [prose(i, 200 + 40 * i) for i in range(8)]
+    for i in range(24):  # copies that lost up to half of their words, or had some replaced
+        words = texts[i % 4].split()
+        cut = words[: len(words) - i * 5] if i % 2 else words[: i * 4] + ["own"] * i + words[i * 5 :]
+        texts.append(" ".join(cut))
+    texts += [texts[2], texts[2], "", None, "one", "one"]
+    sets = [spot_signatures.signatures(t) for t in texts]
+    first = [next(j for j, other in enumerate(sets) if np.array_equal(mine, other)) for mine in sets]
+    want = {(first[i], i): 1.0 for i in range(len(texts)) if first[i] != i}
+    for i, j in itertools.combinations(sorted(set(first)), 2):
+        if (alike := spot_signatures.likeness(sets[i], sets[j])) >= least:
+            want[i, j] = alike
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = spot_signatures.near_copies(docs, least).collect()
+    assert len(got) == len(want) > 10
+    assert {(r.a, r.b): r.likeness for r in got} == pytest.approx(want)
+
+
 @pytest.mark.parametrize("parts", [1, 3, 50])
 def test_next_text_goes_round(spark, parts):
     docs = spark.createDataFrame([(i * 7 % 31, f"the text {i * 7 % 31} is") for i in range(31)], "doc_id long, text string")
