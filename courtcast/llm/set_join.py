@@ -95,9 +95,9 @@ def _sketches(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint32).reshape(-1, TOKENS)
 
 
-def runs_for(recall: float, depth: int = 3) -> int:
-    """Runs after which a pair at the threshold has met with probability ``recall``, if its buckets
-    are split ``depth`` times."""
+def runs_for(recall: float, depth: int = DEPTH) -> int:
+    """Runs after which a pair at the threshold has met with probability ``recall``, if ``depth``
+    picked tokens in a row lead to its bucket."""
     meets = 1.0
     for _ in range(depth):
         meets = 1 - math.exp(-meets)

@@ -70,6 +70,13 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert len({r.group for r in got}) == 1
 
 
+def test_runs_reach_the_recall_in_the_deepest_buckets():
+    meets = 1.0
+    for _ in range(set_join.DEPTH):
+        meets = 1 - np.exp(-meets)
+    assert 1 - (1 - meets) ** set_join.runs_for(0.995) >= 0.995
+
+
 def test_one_of_each_group_stays(odd):
     kept = set_join.keep_one_of_each(odd)
     assert kept.columns == odd.columns
