@@ -1,10 +1,13 @@
 """Write token ids as training shards in a keyed random order.
 
-Documents are joined into one stream of tokens, each followed by an end mark, and the stream is cut
-into sequences of equal length. A Feistel permutation with a key gives every sequence its place in
-the training order; results beyond the last place are permuted again until they fall inside
-(cycle-walking), so every place is taken once. Each shard holds a range of places at a fixed
-stride: place p lies at byte (p - first) * stride, so reading is sequential and resumes anywhere.
+Each task joins its documents into a stream of tokens, each followed by an end mark, and cuts it into
+sequences of equal length. A sequence's number (the task, then a count) goes through a Feistel
+permutation with a key, which gives it a slot of its own in the training order; results beyond the last
+slot are permuted again until they fall inside (cycle-walking). There are far more slots than sequences,
+so tokens need no second pass to be counted first: they go straight to the task that writes their
+range of slots. Places 0, 1, 2 ... then number the slots that are taken. Each shard holds a range of
+places at a fixed stride: place p lies at byte (p - first) * stride, so reading is sequential and
+resumes anywhere.
 """
 
 from __future__ import annotations
@@ -22,12 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtcast.llm.common import read_table, shared_folder, stored
+from courtcast.llm.common import read_table, shared_folder, stored, text_groups
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END = 50256  # free in the vocabulary
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TYPE = np.dtype("<u2")
+TASKS, PER_TASK = 3 << 20, 1 << 40  # slots for so many tasks, and sequences in each
 
 
 def permuted(places: np.ndarray, count: int, key: int, rounds: int = 6) -> np.ndarray:
@@ -54,92 +58,85 @@ def encoding_of(ranks_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_stream(documents: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """(block, start, n, tokens): each text's ids with an end mark, and its offset within its block.
+def token_sequences(
+    documents: DataFrame, ranks_path: str, length: int = 1024, key: int = 17, text: str = "text"
+) -> DataFrame:
+    """(slot, tokens): the texts' ids in sequences of ``length``, with an end mark after each text.
 
-    A block is what one task read; NULL and empty texts are a mere end mark.
+    NULL and empty texts are a mere end mark. The last sequence of each task is filled up with end
+    marks.
     """
     with open(ranks_path, "rb") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = encoding_of(shared.value)
-        block, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            rows = []
-            for value in batch[text]:
-                ids = np.append(encoding.encode_to_numpy(value or "", disallowed_special=()), END).astype(TYPE)
-                rows.append((block, start, len(ids), ids.tobytes()))
-                start += len(ids)
-            yield pd.DataFrame(rows, columns=["block", "start", "n", "tokens"])
-
-    return documents.select(text).mapInPandas(encode, "block int, start long, n long, tokens binary")
+        number, rest = TaskContext.get().partitionId() * PER_TASK, np.empty(0, TYPE)
+        end = np.array([END], TYPE)
 
+        def sequences(ids: np.ndarray) -> pd.DataFrame:
+            nonlocal number
+            rows = ids.reshape(-1, length)
+            slots = permuted(number + np.arange(len(rows)), TASKS * PER_TASK, key)
+            number += len(rows)
+            return pd.DataFrame({"slot": slots, "tokens": [row.tobytes() for row in rows]})
 
-def write_shards(
-    stream: DataFrame, folder: str, length: int = 1024, per_shard: int = 4096, key: int = 17
-) -> DataFrame:
-    """Cut the stream (block, start, n, tokens) into sequences of ``length`` tokens and write them to
-    ``folder``, which all executors share. Returns the shards: (shard, first, sequences, path).
-
-    The last sequence is filled up with end marks. A shard is written under a name of its own for
-    each attempt, and the result lists the attempt that counts, so lost executors do no harm.
-    """
-    stream = stored(stream, "tokens")
-    blocks = stream.groupBy("block").agg(F.sum("n").alias("n"))
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # a row for each task
-    offsets = blocks.select("block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    total = blocks.agg(F.sum("n")).first()[0] or 0
-    count = -(-total // length)
-    shards = -(-count // per_shard)
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sequence, at, piece = [], [], []
-            for start, tokens in zip(batch["start"] + batch["offset"], batch["tokens"]):
-                ids = np.frombuffer(tokens, TYPE)
-                cuts = np.arange(length - start % length, len(ids), length)
-                for part in np.split(ids, cuts):
-                    sequence.append(start // length)
-                    at.append(start % length)
-                    piece.append(part.tobytes())
-                    start += len(part)
-            place = permuted(np.array(sequence, np.int64), count, key)
-            yield pd.DataFrame({"shard": place // per_shard, "place": place, "at": at, "piece": piece})
+            for group in text_groups(batch[text]):
+                parts = [rest]
+                for value in group:
+                    parts += [encoding.encode_to_numpy(value, disallowed_special=()).astype(TYPE), end]
+                ids = np.concatenate(parts)
+                whole = len(ids) // length * length
+                rest = ids[whole:]
+                yield sequences(ids[:whole])
+        if len(rest):
+            yield sequences(np.append(rest, np.full(length - len(rest), END, TYPE)))
+
+    return documents.select(text).mapInPandas(encode, "slot long, tokens binary")
+
+
+def write_shards(sequences: DataFrame, folder: str, per_shard: int = 4096, tasks: int | None = None) -> DataFrame:
+    """Write (slot, tokens) in the order of the slots to ``folder``, which all executors share. Returns
+    the shards: (shard, first, sequences, path).
+
+    ``tasks`` tasks (the session's shuffle partitions, if not given) write a range of slots each, as
+    shards of ``per_shard`` sequences and a last one with what is left. A shard is written under a
+    name of its own for each attempt, and the result lists the attempt that counts, so lost executors
+    do no harm.
+    """
+    tasks = tasks or int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = -(-TASKS * PER_TASK // tasks)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        name, out, shard, written = "", None, None, 0
+        task, files, out = TaskContext.get().partitionId(), [], None
         for batch in batches:
-            for number, piece in zip(batch["shard"], batch["piece"]):
-                if out is None:
-                    shard, name = number, f"shard-{number:08d}-{uuid.uuid4().hex}.bin"
+            for tokens in batch["tokens"]:
+                if out is None or files[-1][2] == per_shard:
+                    if out is not None:
+                        out.close()
+                    name = f"shard-{task:06d}-{len(files):06d}-{uuid.uuid4().hex}.bin"
                     out = store.open_output_stream(f"{root}/{name}")
-                out.write(piece)
-                written += len(piece)
+                    files.append([task, len(files), 0, name])
+                out.write(tokens)
+                files[-1][2] += 1
         if out is not None:
             out.close()
-            stride = length * TYPE.itemsize
-            yield pd.DataFrame(
-                {"shard": [shard], "first": [shard * per_shard], "sequences": [written // stride], "path": [name]}
-            )
-
-    if not count:
-        return stream.sparkSession.createDataFrame([], "shard long, first long, sequences long, path string")
-    fill = np.full(count * length - total, END, TYPE).tobytes()
-    last = stream.sparkSession.createDataFrame(
-        [(total, 0, fill)] if fill else [], "start long, offset long, tokens binary"
+        yield pd.DataFrame(files, columns=["task", "number", "sequences", "path"])
+
+    ranges = sequences.repartitionById(tasks, F.floor(F.col("slot") / width).cast("int")).sortWithinPartitions("slot")
+    files = stored(ranges.select("tokens").mapInPandas(write, "task int, number long, sequences long, path string"), "shards")
+    sizes = files.groupBy("task").agg(F.count(F.lit(1)).alias("shards"), F.sum("sequences").alias("n"))
+    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # a row for each task
+    before = [F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("shards", "n")]
+    return files.join(F.broadcast(sizes.select("task", *before)), "task").select(
+        (F.col("shards_before") + F.col("number")).alias("shard"),
+        (F.col("n_before") + F.col("number") * per_shard).alias("first"),
+        "sequences",
+        "path",
     )
-    pieces = (
-        stream.join(F.broadcast(offsets), "block")  # one small row for each task
-        .select("start", "offset", "tokens")
-        .unionByName(last)
-        .mapInPandas(cut, "shard long, place long, at int, piece binary")
-    )
-    ordered = pieces.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("place", "at")
-    schema = "shard long, first long, sequences long, path string"
-    return stored(ordered.select("shard", "piece").mapInPandas(write, schema), "shards")
 
 
 def read_shards(shards: DataFrame, folder: str, length: int = 1024, start: int = 0) -> DataFrame:
@@ -164,8 +161,7 @@ def read_shards(shards: DataFrame, folder: str, length: int = 1024, start: int =
 
 def training_order_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as training sequences in their random order, read back from the shards."""
-    stream = token_stream(
-        read_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    )
+    ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     folder = shared_folder(spark, "training")
-    return read_shards(write_shards(stream, folder), folder)
+    sequences = token_sequences(read_table(spark, base_dir, "documents"), ranks_path)
+    return read_shards(write_shards(sequences, folder), folder)

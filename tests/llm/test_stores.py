@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtcast.llm import inner_product, token_shards, warc
-from courtcast.llm.common import shared_folder
+from courtcast.llm.common import checkpointed, shared_folder
 
 from ..conftest import assert_same_rows, duck_query
 
@@ -32,25 +32,42 @@ def test_permutation_takes_every_place_once(count):
     assert sorted(token_shards.permuted(np.arange(count), count, key=3)) == list(range(count))
 
 
-def test_shards_hold_the_whole_stream(spark):
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_shards_hold_every_text(spark, tasks):
     texts = ["one two three " * i for i in range(40)] + [None, ""]
-    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_shards.RANKS_FILE)
     folder = shared_folder(spark, "shards")
-    shards = token_shards.write_shards(token_shards.token_stream(docs, path), folder, length=16, per_shard=8)
+    sequences = checkpointed(token_shards.token_sequences(docs, path, length=16))
+    shards = checkpointed(token_shards.write_shards(sequences, folder, per_shard=8, tasks=tasks))
+    assert max(r.sequences for r in shards.collect()) == 8
     rows = sorted(token_shards.read_shards(shards, folder, length=16).collect(), key=lambda r: r.place)
     assert [r.place for r in rows] == list(range(len(rows)))
-    order = token_shards.permuted(np.arange(len(rows)), len(rows), 17)
-    ids = np.concatenate([np.frombuffer(rows[p].tokens, token_shards.TYPE) for p in order])
+    assert [r.tokens for r in rows] == [r.tokens for r in sequences.orderBy("slot").collect()]
+
+    # Undo the permutation: tasks' streams one after the other, each with end marks at its end.
+    slots = {r.slot: r.tokens for r in sequences.collect()}
+    numbers = np.array([t * token_shards.PER_TASK + i for t in range(8) for i in range(len(rows))])
+    found = token_shards.permuted(numbers, token_shards.TASKS * token_shards.PER_TASK, 17)
+    assert set(slots) <= set(found.tolist())
+    ids = np.frombuffer(b"".join(slots[s] for s in found.tolist() if s in slots), token_shards.TYPE)
     with open(path, "rb") as file:
         encoding = token_shards.encoding_of(file.read())
-    ends = np.flatnonzero(ids == token_shards.END)[: len(texts)]
-    parts = [p[p != token_shards.END] for p in np.split(ids, ends)][: len(texts)]
-    assert sorted(encoding.decode(p.tolist()) for p in parts) == sorted(t or "" for t in texts)
+    parts = [p[p != token_shards.END] for p in np.split(ids, np.flatnonzero(ids == token_shards.END))]
+    assert sorted(t for p in parts if (t := encoding.decode(p.tolist()))) == sorted(t for t in texts if t)
+
     later = token_shards.read_shards(shards, folder, length=16, start=11).collect()
     assert sorted(r.place for r in later) == list(range(11, len(rows)))
 
 
+def test_no_documents_make_no_shards(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_shards.RANKS_FILE)
+    none = spark.createDataFrame([], "text string")
+    folder = shared_folder(spark, "shards")
+    shards = token_shards.write_shards(token_shards.token_sequences(none, path), folder)
+    assert token_shards.read_shards(shards, folder).count() == 0
+
+
 def test_archives_round_trip(spark):
     big = "<p>" + "x" * 2000
     rows = [(i, f"http://www.example.org/{i}", big) for i in range(4)]
