@@ -24,6 +24,7 @@ from courtcast.llm.common import read_table, text_groups
 WORD = re.compile(r"\w+")
 STEMS = (4, 5, 6)  # letters of a word's beginning that have vectors of their own
 WIDTHS = (1, 2, 3)
+OVERHANG = max(WIDTHS) - 1
 
 
 def _features(words: list[str], buckets: int) -> np.ndarray:
@@ -38,7 +39,8 @@ def _features(words: list[str], buckets: int) -> np.ndarray:
 def _codes(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words, each text's words as their numbers from 1, and where each text starts.
 
-    A text ends with as many zeros as the widest filter needs, so short texts have windows too.
+    A text ends with as many zeros as the widest filter needs, so short texts have windows too. The
+    windows that start at the last ``OVERHANG`` zeros reach into the next text and never count.
     """
     numbers: dict[str, int] = {}
     codes, starts = [], []
@@ -84,8 +86,10 @@ class ConvolutionalClassifier:
         words, codes, starts = _codes(texts)
         vectors = self.words[_features(words, self.buckets)].sum(1)
         logit = np.full(len(texts), self.bias[0], np.float64)
+        ends = np.append(starts[1:], len(codes)) - OVERHANG
+        stretches = np.stack([starts, ends], 1).ravel()  # texts, and between them what doesn't count
         for k, places in enumerate(self._responses(vectors, codes)):
-            logit += np.maximum(np.maximum.reduceat(places, starts), 0) @ self.out[k]
+            logit += np.maximum(np.maximum.reduceat(places, stretches)[::2], 0) @ self.out[k]
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
     def fit(self, texts: list[str], labels: np.ndarray, epochs: int = 5, batch: int = 128) -> None:
@@ -133,7 +137,7 @@ class ConvolutionalClassifier:
     ) -> None:
         """One batch: rows of ``features`` are its words, ``codes`` its texts as row numbers."""
         vectors = self.words[features].sum(1)
-        ends = np.append(starts[1:], len(codes))
+        ends = np.append(starts[1:], len(codes)) - OVERHANG
         best, peaks = [], []
         for places in self._responses(vectors, codes):
             columns = np.ascontiguousarray(places.T)
@@ -151,7 +155,7 @@ class ConvolutionalClassifier:
             slope = error[:, None] * self.out[k] * (best[k] > 0)
             to_shift[k] = slope.sum(0)
             for j in range(width):
-                at = np.minimum(peaks[k] + j, len(codes) - 1)
+                at = peaks[k] + j
                 seen = vectors[codes[at]]  # text, filter, size
                 to_taps[tap] = np.einsum("tfs,tf->sf", seen, slope)
                 np.add.at(to_vectors, codes[at], slope[:, :, None] * self.taps[tap].T)

@@ -159,6 +159,26 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert right > 0.95 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_toxicity_of_a_text_is_its_own():
+    """A score doesn't depend on the texts around it, and equals what a plain loop gives."""
+    model = toxicity.ConvolutionalClassifier()
+    texts = ["", prose(1, 5), "one", prose(2), "", "two words", prose(3, 2)]
+    together = model.scores(texts)
+    assert together == pytest.approx([model.scores([t])[0] for t in texts], abs=1e-6)
+    for text, score in zip(texts, together):
+        words = toxicity.WORD.findall(text.lower())
+        vectors = model.words[toxicity._features(words, model.buckets)].sum(1)[1:]
+        vectors = np.concatenate([vectors, np.zeros((3, model.size))])
+        logit, tap = model.bias[0], 0
+        for k, width in enumerate(toxicity.WIDTHS):
+            best = np.zeros(model.filters)
+            for at in range(len(words) + 1):
+                sums = sum(vectors[at + j] @ model.taps[tap + j] for j in range(width))
+                best = np.maximum(best, model.shift[k] + sums)
+            logit, tap = logit + best @ model.out[k], tap + width
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5)
+
+
 def test_toxicity_on_odd_rows(spark, odd):
     labels = spark.createDataFrame([(1, 1), (4, 0), (7, None)], "doc_id long, toxic int")
     kept = toxicity.drop_toxic(odd, labels)
