@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from courtcast.llm.common import read_table, stored
 
 BLOCK = 1 << 20  # rows dealt out together
-PART = 1 << 15  # rows of a shard that one task puts in order, about
+PART = 1 << 12  # rows of a shard that are put in order together, about
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
