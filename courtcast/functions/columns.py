@@ -67,8 +67,13 @@ def whole_number(c: str | Column) -> Column:
     BIGINT. Never raises, so the expression is safe on rows a later filter drops.
     """
     text = F.trim(_col(c).cast("string"))
-    x = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,10)"))
-    return F.when(x == F.floor(x), x.try_cast("long"))
+    digits = F.regexp_replace(F.regexp_extract(text, "^[^eE]*", 0), "[^0-9]", "")
+    places = F.length(F.regexp_extract(text, "[.]([0-9]*)", 1))
+    exponent = F.coalesce(F.regexp_extract(text, "[eE](.*)$", 1).try_cast("int"), F.lit(0))
+    # Digits other than zeros end before the decimal point, wherever the exponent moves it.
+    whole = F.length(F.rtrim(digits, F.lit("0"))) <= F.greatest(F.length(digits) - places + exponent, F.lit(0))
+    number = F.when(text.rlike(NUMBER_PATTERN) & whole, text.try_cast("decimal(38,10)").try_cast("long"))
+    return F.when(text.rlike("^[0-9]{1,18}$"), text.try_cast("long")).otherwise(number)
 
 
 @F.pandas_udf(T.StringType())

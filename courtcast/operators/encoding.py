@@ -120,6 +120,30 @@ def assemble_relational(
     return nums.unionByName(cats)
 
 
+def reduce_features(
+    df: DataFrame,
+    slots: DataFrame,
+    cols: Sequence[str] = CATEGORICAL,
+    numeric: Sequence[str] = NUMERIC,
+) -> DataFrame:
+    """``df`` with its feature vectors reduced to ``slots``: ``feature_idx`` (ascending) and
+    ``feature_value`` hold the entries that each row has among them.
+
+    ``slots`` are rows of ``feature_names``. They are joined as a table, so there may be any number;
+    a row without any of them gets two empty lists.
+    """
+    numbers = {r.source_col: r.feature_idx for r in slots.where(F.col("source_col").isin(list(numeric))).collect()}
+    levels = slots.where(F.col("source_col").isin(list(cols)) & F.col("level").isNotNull())
+    indexed = with_level_index(df, levels.select("source_col", "level", F.col("feature_idx").alias("level_idx")), cols)
+    entries = [(F.lit(numbers.get(c)).cast("long"), F.col(c).cast("double")) for c in numeric]
+    entries += [(F.col(f"_{c}_idx"), F.lit(1.0)) for c in cols]
+    entries = F.array(*[F.struct(slot.alias("slot"), value.alias("value")) for slot, value in entries])
+    found = indexed.withColumn("_found", F.filter(entries, lambda x: x["slot"].isNotNull()))
+    return found.select(
+        *df.columns, F.col("_found.slot").alias("feature_idx"), F.col("_found.value").alias("feature_value")
+    )
+
+
 def vocabulary_labels(vocabulary: DataFrame, cols: Sequence[str] = CATEGORICAL) -> dict[str, list[str]]:
     """The fitted vocabulary as ordered label lists per column (small: distinct values only)."""
     rows = vocabulary.select("source_col", "level", "level_idx").collect()

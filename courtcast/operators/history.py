@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtcast.operators.windows import entity_window
@@ -28,7 +28,7 @@ from courtcast.spec import DATE, HISTORY_SIZES, PLAYER, ROW_ID, TARGET
 
 def _full_mean(value: str, w: WindowSpec, start: int, end: int, size: int) -> Column:
     frame = w.rowsBetween(start, end)
-    return F.when(F.count(value).over(frame) == size, F.avg(value).over(frame))
+    return F.when(F.count(value).over(frame) >= size, F.avg(value).over(frame))
 
 
 def _forward_mean(value: str, w: WindowSpec, n: int) -> Column:
@@ -44,6 +44,7 @@ def player_history(
     previous: bool = True,
     trailing: bool = True,
     forward: bool = False,
+    partial: bool = False,
     entity: str = PLAYER,
     date: str = DATE,
     row_id: str = ROW_ID,
@@ -52,7 +53,8 @@ def player_history(
 ) -> DataFrame:
     """Add ``prev``, ``last{N}`` and/or ``fwd{N}`` columns over each entity's ordered games.
 
-    ``value`` must be non-NULL on every row (clean rows guarantee it).
+    ``value`` must be non-NULL on every row (clean rows guarantee it). With ``partial``, ``last{N}``
+    is the mean of the earlier games also where there are fewer than N.
     """
 
     def build(w: WindowSpec) -> dict[str, Column]:
@@ -61,7 +63,7 @@ def player_history(
             cols["prev"] = F.lag(value, 1).over(w)
         if trailing:
             for n in sizes:
-                cols[f"last{n}"] = _full_mean(value, w, -n, -1, n)
+                cols[f"last{n}"] = _full_mean(value, w, -n, -1, 1 if partial else n)
         if forward:
             for n in sizes:
                 cols[f"fwd{n}"] = _forward_mean(value, w, n)
@@ -115,3 +117,22 @@ def history_features(df: DataFrame, sizes: Sequence[int] = HISTORY_SIZES, **kw)
     for n in sizes:
         ready = ready & F.col(f"last{n}").isNotNull()
     return out.where(ready)
+
+
+def trailing_days(
+    df: DataFrame, days: Sequence[int], entity: str = PLAYER, date: str = DATE, value: str = TARGET
+) -> DataFrame:
+    """Add ``days{N}``: the entity's mean value in the N calendar days before the row's date, which
+    doesn't count itself. NULL without games in these days, and for a NULL entity.
+
+    Games are added up by day first, so the windows see one row for each day, also for an entity that
+    holds a large share of all rows.
+    """
+    daily = df.where(F.col(entity).isNotNull()).groupBy(entity, date)
+    daily = daily.agg(F.sum(value).alias("_sum"), F.count(value).alias("_n"))
+    order = Window.partitionBy(entity).orderBy(F.unix_date(F.col(date).cast("date")))
+    means = [
+        (F.sum("_sum").over(order.rangeBetween(-n, -1)) / F.sum("_n").over(order.rangeBetween(-n, -1))).alias(f"days{n}")
+        for n in days
+    ]
+    return df.join(daily.select(entity, date, *means), [entity, date], "left")

@@ -18,14 +18,16 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtcast.functions import is_missing
 from courtcast.ml import forest, linear, svr
 from courtcast.operators import encoding, evaluation, history, splits
+from courtcast.operators.cleaning import clean_game_log
 from courtcast.plans.cleaning import CLEAN_ROWS_SQL, clean_rows, source_tag
-from courtcast.sources import DEFAULT_DATABASE, read_table, shared_work_dir, write_table
-from courtcast.spec import CATEGORICAL, HISTORY_SIZES, RANKER, SPLIT_DATE
+from courtcast.sources import DEFAULT_DATABASE, read_table, scan_game_log, shared_work_dir, write_table
+from courtcast.spec import CATEGORICAL, RANKER, SPLIT_DATE, TARGET
 
 MODELS = ("linear_regression", "elastic_net", "random_forest", "svr")
 ALPHAS = (1.0, 1e-3, 1e-4)
@@ -66,19 +68,20 @@ def design(
     cutoff: str = SPLIT_DATE,
     history_sizes: Sequence[int] = (),
     persist: bool = True,
+    train: Column | None = None,
 ) -> Design:
     """Encode clean rows for modelling.
 
     ``vocab_fit`` 'all' fits the vocabulary on every row of the design, 'train' on its training
     side only (test values it lacks set no slot). ``history_sizes`` adds ``prev`` and ``last{N}``
-    as numeric features and drops warm-up rows.
+    as numeric features and drops warm-up rows. ``train`` marks the training side where no date does.
     """
     numeric: tuple[str, ...] = (RANKER,)
     rows = clean
     if history_sizes:
         rows = history.history_features(clean, tuple(history_sizes))
         numeric = numeric + ("prev", *[f"last{n}" for n in history_sizes])
-    rows = rows.withColumn("_train", splits.is_train(split_rule, cutoff))
+    rows = rows.withColumn("_train", splits.is_train(split_rule, cutoff) if train is None else train)
     fit_rows = rows if vocab_fit == "all" else rows.where("_train")
     vocab = encoding.category_vocabulary(fit_rows).checkpoint()
     sizes = encoding.block_sizes(vocab)
@@ -176,16 +179,6 @@ def dense_two_model_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _compare(spark, base_dir, ("random_forest", "svr"), "all", "before")
 
 
-def linear_with_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Least squares with previous score and trailing means added; warm-up rows dropped."""
-    d = design(clean_rows(spark, base_dir), "train", "before", history_sizes=HISTORY_SIZES)
-    try:
-        metrics = holdout_metrics(d, {"linear_regression": fit_and_score(d, "linear_regression")})
-        return spark.createDataFrame(metrics.collect(), metrics.schema)
-    finally:
-        d.release()
-
-
 def _single_model_job(spark, base_dir, model, **kw) -> DataFrame:
     d = design(clean_rows(spark, base_dir), "all", "before", persist=False)
     return fit_and_score(d, model, **kw)
@@ -233,15 +226,45 @@ def elastic_net_alpha_sweep_job(spark: SparkSession, base_dir: str) -> DataFrame
         d.release()
 
 
+def important_features(clean: DataFrame) -> DataFrame:
+    """(feature_idx, name, importance, kept, source_col, level) of every slot, by a forest that is fitted
+    on the training side. The table is stored in the shared folder."""
+    d = design(clean, "all", "before")
+    try:
+        table = forest.importance_table(clean.sparkSession, forest.fit_forest(d.train), d.names)
+        return table.join(d.names.drop("name"), "feature_idx").checkpoint()
+    finally:
+        d.release()
+
+
 def select_important_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest importances per slot and whether each reaches the mean importance."""
-    d = design(clean_rows(spark, base_dir), "all", "before")
+    return important_features(clean_rows(spark, base_dir)).select("feature_idx", "name", "importance", "kept")
+
+
+def reduce_to_important_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table of both sides, reduced to the slots of at least the mean importance."""
+    clean = clean_rows(spark, base_dir)
+    reduced = encoding.reduce_features(splits.split_before(clean), important_features(clean).where("kept"))
+    return reduced.select("row_id", "side", F.col("FanDuelPts").alias("label"), "feature_idx", "feature_value")
+
+
+def forecast_unscored_games_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast the points of every game line without a score, by a forest fitted on all scored games.
+
+    The lines to forecast are cleaned and encoded together with the scored ones; the vocabulary comes
+    from the latter and stays a table.
+    """
+    raw = scan_game_log(spark, base_dir)
+    unscored = clean_game_log(raw.where(is_missing(TARGET)).withColumn(TARGET, F.lit(0.0)))
+    scored = clean_rows(spark, base_dir).withColumn("_scored", F.lit(True))
+    rows = scored.unionByName(unscored.withColumn("_scored", F.lit(False)))
+    d = design(rows, "train", train=F.col("_scored"))
     try:
-        model = forest.fit_forest(d.train)
-        table = forest.importance_table(spark, model, d.names)
-        return spark.createDataFrame(table.collect(), table.schema)
+        predictions = forest.fit_forest(d.train).transform(d.test).select("row_id", "prediction").checkpoint()
     finally:
         d.release()
+    return unscored.select("row_id", "date", "player").join(predictions, "row_id")
 
 
 def predict_job(spark: SparkSession, base_dir: str) -> DataFrame:

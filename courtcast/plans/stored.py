@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtcast.functions import parse_game_date
+from courtcast.functions import is_present, parse_game_date
 from courtcast.operators import evaluation, ordering
 from courtcast.operators.splits import cutoff_day
 from courtcast.plans.cleaning import CLEAN_ROWS_SQL, clean_rows, source_tag
 from courtcast.sources import DEFAULT_DATABASE, read_table, scan_game_log, write_table
+from courtcast.spec import ROW_ID, TARGET
 
 DEFAULT_RUN = 1
 
@@ -332,3 +333,53 @@ def _on_test_side(date, rule: str, cut):
     if rule == "through":
         return date > cut
     return F.lit(False)
+
+
+COMPARE_RUNS_PAIRWISE_SQL = """
+WITH p AS (
+  SELECT experiment_id AS run, row_id, prediction,
+         row_number() OVER (PARTITION BY experiment_id, row_id ORDER BY scored_at DESC, prediction DESC) AS version
+  FROM model_predictions WHERE prediction IS NOT NULL AND NOT isnan(prediction)),
+e AS (
+  SELECT run, row_id, prediction - FanDuelPts AS error FROM p JOIN game_log USING (row_id)
+  WHERE version = 1 AND FanDuelPts IS NOT NULL AND NOT isnan(FanDuelPts))
+SELECT a.run AS run_a, b.run AS run_b, count(*) AS n, avg(abs(a.error)) AS mae_a, avg(abs(b.error)) AS mae_b,
+       stddev_samp(abs(a.error) - abs(b.error)) / sqrt(count(*)) AS std_error,
+       avg(abs(a.error + b.error) / 2) AS mae_blend
+FROM e a JOIN e b ON a.row_id = b.row_id AND a.run < b.run
+GROUP BY a.run, b.run
+"""
+
+
+def compare_runs(predictions: DataFrame, game_log: DataFrame) -> DataFrame:
+    """(run_a, run_b, n, mae_a, mae_b, std_error, mae_blend) for every two runs, over the games that both
+    predicted: their errors, the standard error of the difference, and the error of their average.
+
+    A run's latest prediction of a game counts, of equally late ones the larger. The pairs are formed
+    inside one row for each game, which holds an entry for each run, and are added up before they are
+    shuffled.
+    """
+    latest = predictions.where(is_present("prediction")).groupBy("experiment_id", ROW_ID)
+    latest = latest.agg(F.max(F.struct("scored_at", "prediction"))["prediction"].alias("prediction"))
+    scores = game_log.where(is_present(TARGET)).select(ROW_ID, TARGET)
+    entry = F.struct(F.col("experiment_id").alias("run"), (F.col("prediction") - F.col(TARGET)).alias("error"))
+    games = latest.join(scores, ROW_ID).groupBy(ROW_ID).agg(F.collect_list(entry).alias("runs"))
+
+    def pairs(a):
+        later = F.filter("runs", lambda b: b["run"] > a["run"])
+        return F.transform(later, lambda b: F.struct(a.alias("a"), b.alias("b")))
+
+    both = games.select(F.inline(F.flatten(F.transform("runs", pairs))))
+    a, b = F.col("a.error"), F.col("b.error")
+    return both.groupBy(F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(a)).alias("mae_a"),
+        F.avg(F.abs(b)).alias("mae_b"),
+        (F.stddev_samp(F.abs(a) - F.abs(b)) / F.sqrt(F.count(F.lit(1)))).alias("std_error"),
+        F.avg(F.abs(a + b) / 2).alias("mae_blend"),
+    )
+
+
+def compare_runs_pairwise_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every two runs with stored predictions, compared on the games that both predicted."""
+    return compare_runs(read_table(spark, base_dir, "model_predictions"), scan_game_log(spark, base_dir))

@@ -53,7 +53,7 @@ def check_every_file(spark: SparkSession, path: str, schema: T.StructType) -> No
     can lack one. One aggregate over the table finds them; then their footers are read.
     """
     filled = [F.count(f.name).alias(f.name) for f in schema.fields]
-    per_file = read_declared(spark, path, schema).groupBy(F.col("_metadata.file_path").alias("_file")).agg(*filled)
+    per_file = spark.read.schema(schema).parquet(path).groupBy(F.col("_metadata.file_path").alias("_file")).agg(*filled)
     suspects = per_file.where(F.least(*[F.col(f.name) for f in schema.fields]) == 0).select("_file")
     for row in suspects.toLocalIterator():
         _check_schema(spark.read.parquet(row["_file"]).schema, schema, row["_file"])

@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR enviro
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import tempfile
@@ -17,8 +18,6 @@ import pytest
 
 from courtcast.session import local_session
 
-TABLES = ("game_log", "experiments", "model_predictions", "row_selections")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -69,10 +68,10 @@ class Result:
 def duck_query(base_dir: str, sql: str) -> Result:
     """Run ``sql`` in DuckDB with each table of ``base_dir`` registered as a view."""
     con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(base_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(base_dir, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     return Result(columns, cur.fetchall())

@@ -156,8 +156,9 @@ def test_features_and_label_keeps_identifier_but_no_date(spark, small_dir):
 def test_whole_number_takes_decimal_text_only(spark):
     from courtcast.functions import whole_number
 
-    want = {"7": 7, " 12 ": 12, "41.0": 41, "10000000000000000": 10**16, "-3": -3, "1e3": 1000}
-    want |= dict.fromkeys(["7d", "0x1p3", "4.5", "Rk", "", "NaN", "99999999999999999999"])
+    want = {"7": 7, " 12 ": 12, "41.0": 41, "10000000000000000": 10**16, "-3": -3, "1e3": 1000, "4.1e1": 41, "10e-1": 1}
+    want |= {"0.0": 0, ".0e-5": 0, "+3.": 3, "9223372036854775807": 2**63 - 1}
+    want |= dict.fromkeys(["4.00000000001", "4.15e1", "15e-1", "1e400", "9223372036854775808", "7d", "0x1p3", "4.5", "Rk", "", "NaN", "99999999999999999999"])
     rows = spark.createDataFrame([(t,) for t in want], "t string")
     for column in ("t", rows["t"]):
         assert {r.t: r.n for r in rows.select("t", whole_number(column).alias("n")).collect()} == want

@@ -4,13 +4,16 @@ conditions, forest repeatability and the SVR approximation against an exact kern
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from courtcast.ml import forest, linear, svr
+from courtcast.operators import encoding
 from courtcast.plans import models
 from courtcast.plans.cleaning import clean_rows
+from courtcast.spec import HISTORY_SIZES
 from tests.conftest import assert_same_rows, duck_query
 
 CASES = [
@@ -80,6 +83,38 @@ def test_forest_is_repeatable_and_importances_sum_to_one(spark, small_design):
     assert table.kept.any() and (table.importance >= 0).all()
 
 
+def test_features_are_reduced_to_the_kept_slots(spark, odd_dir):
+    clean = clean_rows(spark, odd_dir)
+    vocabulary = encoding.category_vocabulary(clean)
+    names = encoding.feature_names(vocabulary)
+    whole = encoding.assemble_relational(clean.dropDuplicates(["row_id"]), vocabulary).toPandas()
+    for kept in (names.where("feature_idx % 3 = 0"), names.where("feature_idx % 3 = 1"), names.limit(0)):
+        slots = {r.feature_idx for r in kept.collect()}
+        got = encoding.reduce_features(clean, kept)
+        assert got.count() == clean.count() and got.columns == [*clean.columns, "feature_idx", "feature_value"]
+        want = whole[whole["feature_idx"].isin(slots)].sort_values("feature_idx").groupby("row_id")
+        want = {i: (list(g["feature_idx"]), list(g["value"])) for i, g in want}
+        for r in got.collect():
+            assert (r.feature_idx, r.feature_value) == want.get(r.row_id, ([], []))
+
+
+def test_important_features_reduce_both_sides(spark, small_dir):
+    kept = {r.feature_idx for r in models.select_important_features_job(spark, small_dir).where("kept").collect()}
+    rows = models.reduce_to_important_features_job(spark, small_dir).collect()
+    assert len(rows) == clean_rows(spark, small_dir).count() and {r.side for r in rows} == {"train", "test"}
+    assert kept and {i for r in rows for i in r.feature_idx} <= kept
+
+
+def test_unscored_games_get_a_forecast(spark, small_dir):
+    rows = models.forecast_unscored_games_job(spark, small_dir).collect()
+    raw = spark.read.parquet(f"{small_dir}/game_log.parquet").toPandas().set_index("row_id")
+    ranker = pd.to_numeric(raw["ranker"], errors="coerce")
+    want = raw[raw["FanDuelPts"].isna() & (raw["date"] > "2012-01-01") & (ranker % 1 == 0)]
+    assert sorted(r.row_id for r in rows) == sorted(want.index)
+    scores = raw.loc[raw["date"] > "2012-01-01", "FanDuelPts"]
+    assert all(scores.min() <= r.prediction <= scores.max() for r in rows)
+
+
 def _exact_kernel_svr(X, y, gamma, c=1.0, eps=0.1, iters=300):
     """Brute force: the same objective on the full n x n RBF kernel (representer form)."""
     sq = (X**2).sum(1)
@@ -158,15 +193,13 @@ def test_stored_model_predicts_like_a_direct_fit(spark, small_dir):
 
 
 def test_history_model_reaches_the_minimum(spark, small_dir):
-    d = models.design(clean_rows(spark, small_dir), "train", "before", history_sizes=models.HISTORY_SIZES)
+    d = models.design(clean_rows(spark, small_dir), "train", "before", history_sizes=HISTORY_SIZES)
     X, y, _ = _dense(d, d.train)
     design = np.c_[X, np.ones(len(y))]
     coef, *_ = np.linalg.lstsq(design, y, rcond=None)
     best = np.sqrt(np.mean((design @ coef - y) ** 2))
     fitted = linear.fit_least_squares(d.train, d.width).transform(d.train).select("label", "prediction").toPandas()
     assert np.sqrt(np.mean((fitted.prediction - fitted.label) ** 2)) == pytest.approx(best, rel=1e-5, abs=1e-5)
-    row = models.linear_with_history_job(spark, small_dir).first()
-    assert (row.n_train, row.n_test) == (d.train.count(), d.test.count())
     d.release()
 
 

@@ -31,6 +31,7 @@ CASES = [
     (stored.select_rows_by_id_job, stored.SELECT_ROWS_BY_ID_SQL),
     (quality.team_totals_consistency_job, quality.TEAM_TOTALS_CONSISTENCY_SQL),
     (stored.stored_prediction_drift_job, stored.STORED_PREDICTION_DRIFT_SQL),
+    (stored.compare_runs_pairwise_job, stored.COMPARE_RUNS_PAIRWISE_SQL),
 ]
 
 
