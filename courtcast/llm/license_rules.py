@@ -119,8 +119,33 @@ OTHER_WORDINGS = {
     "the asf licenses this file to you under the apache license version 2 0 the license": "apache-2-grant",
     "you may obtain a copy of the license at http www apache org licenses license 2 0": "apache-2-copy",
     "you may obtain a copy of the license at https www apache org licenses license 2 0": "apache-2-copy",
+    "distributed under the mit license": "mit-licensed",
+    "released under the apache license version 2 0": "apache-2-short",
+    "distributed under the apache license version 2 0": "apache-2-short",
+    "the name of the author may not be used to endorse or promote products derived from this software without "
+    "specific prior written permission": "no-endorsement",
 }
 
+# Words that a known sentence may hold or have around it: (words that tell where to look, pattern, what
+# the sentence is known by). A sentence that denies a licence stays as it is.
+_DENIED = r"(?:not|no|never|nor|neither|if|unless|isn|aren|wasn)\b"
+VARIABLE = (
+    # Whose name may not be used in advertising.
+    (
+        "neither",
+        r"neither_the_name_of(?:_[^ \n]+){1,20}?_nor_the_names_of(?:_its)?_contributors".replace("_", r"[ \n]"),
+        "neither the name of the copyright holder nor the names of its contributors",
+    ),
+    # "This project is licensed under ..."
+    (
+        "ed under ",
+        rf"\n(?:(?!{_DENIED})[^ \n]+ ){{1,10}}?(?:is|are) (?:also |now |dual )?(?=(?:licensed|released|distributed) under )",
+        "\n",
+    ),
+    # "... see the LICENSE file for details"
+    ("ed under ", r"((?:licensed|released|distributed) under [^\n]*?) see (?:the )?(?:file )?(?:licen[sc]e|copying)[^\n]*", "$1"),
+)
+
 KNOWN = {words: name for name, words in SENTENCES.items()} | OTHER_WORDINGS
 
 # Licences and the sentences that state them, in order.
@@ -154,8 +179,9 @@ RULES = (
 PART_END = r"(?<=[.;:!?])\s+|\R"
 
 # An SPDX line may join several licences, or add an exception to one; each name gets a line of its own.
+# A match starts at the line's beginning or where the last one ended.
 SPDX_LINE = "SPDX-License-Identifier:"
-SPDX_JOIN = rf"[ )](?i:or|and|with)[ (](?<={SPDX_LINE}[^\n]{{1,200}})"
+SPDX_JOIN = rf"({SPDX_LINE}|\G(?!\A))([^\n]*?)[ )](?i:or|and|with)[ (]"
 
 
 def sentence_identifiers(text: Column, sentences: dict[str, str] = KNOWN) -> Column:
@@ -166,11 +192,13 @@ def sentence_identifiers(text: Column, sentences: dict[str, str] = KNOWN) -> Col
     sentences start, the longest one counts.
     """
     known = F.from_json(F.lit(json.dumps(sentences)), "map<string, string>")
-    joined = F.regexp_replace(text, SPDX_JOIN, f"\n{SPDX_LINE} ")
+    joined = F.regexp_replace(text, SPDX_JOIN, f"$1$2\n{SPDX_LINE} ")
     text = F.when(F.contains(text, F.lit(SPDX_LINE)), joined).otherwise(text)
     parts = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), PART_END, "\n")
     parts = F.regexp_replace(parts, r"[^\p{L}\p{N}\n]+", " ")
     parts = F.regexp_replace(parts, r" ?\n[ \n]*", "\n")
+    for words, pattern, known_by in VARIABLE:
+        parts = F.when(F.contains(parts, F.lit(words)), F.regexp_replace(parts, pattern, known_by)).otherwise(parts)
     longest_first = sorted(sentences, key=len, reverse=True)
     pattern = r"\n(" + "|".join(words.replace(" ", r"[ \n]") for words in longest_first) + r")(?=\n)"
     found = F.regexp_extract_all(parts, F.lit(pattern), F.lit(1))
@@ -189,14 +217,15 @@ def matched_rules(identifiers: Column, rules=RULES) -> Column:
         table,
         F.struct(sequence.alias("left"), none.alias("found")),
         lambda state, rule: F.struct(
-            F.replace(state["left"], rule["ids"], F.lit("")).alias("left"),
+            # The mark keeps sentences apart that had others between them.
+            F.replace(state["left"], rule["ids"], F.lit("|-|")).alias("left"),
             F.when(F.contains(state["left"], rule["ids"]), F.array_append(state["found"], rule["name"]))
             .otherwise(state["found"])
             .alias("found"),
         ),
         lambda state: F.struct(
             F.array_distinct(state["found"]).alias("licences"),
-            F.filter(F.split(state["left"], r"\|+"), lambda x: x != "").alias("left"),
+            F.filter(F.split(state["left"], r"\|+"), lambda x: ~x.isin("", "-")).alias("left"),
         ),
     )
 

@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_pb
 
@@ -228,6 +229,27 @@ def test_licence_lines_stand_alone(spark):
     ) == [["MIT"], ["CC-BY-4.0"], ["ISC"], []]
 
 
+def test_sentences_hold_names_and_introductions(spark):
+    bsd = "\n\n".join(license_rules.SENTENCES[x].capitalize() + "." for x in license_rules.RULES[0][1])
+    named = bsd.replace("the copyright holder nor", "Example Works Inc. nor\n  ")
+    assert licences_of(
+        spark,
+        named,
+        "This project is licensed under the MIT License.",
+        "The code and its docs are licensed under the Apache License, Version 2.0 - see the LICENSE file for details",
+        "This project is not licensed under the MIT License.",
+        "Neither this nor that is licensed under the MIT License.",
+    ) == [["BSD-3-Clause"], ["MIT"], ["Apache-2.0"], [], []]
+
+
+def test_rules_need_neighbouring_sentences(spark):
+    """Made-up rules: taking a sentence out doesn't make its neighbours meet."""
+    rules = (("inner", ("b",)), ("outer", ("a", "c")))
+    matched = license_rules.matched_rules(F.split("text", " "), rules)
+    rows = spark.createDataFrame([("a b c",), ("a c b",)], "text string").select(matched.alias("m")).collect()
+    assert [(r.m.licences, r.m.left) for r in rows] == [(["inner"], ["a", "c"]), (["inner", "outer"], [])]
+
+
 APACHE_HEADER = """\
 Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License.
@@ -278,7 +300,8 @@ def test_spdx_lines(spark):
         "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */",
         "// SPDX-License-Identifier: LGPL-3.0-or-later\n// this and that",
         "SPDX-License-Identifier: Apache-2.0 OR MIT OR Zlib",
-    ) == [["BSD-3-Clause"], ["GPL-2.0", "MIT"], ["LGPL-3.0"], ["Apache-2.0", "MIT", "Zlib"]]
+        "SPDX-License-Identifier: " + "ISC OR " * 100 + "MIT\nthis or that",
+    ) == [["BSD-3-Clause"], ["GPL-2.0", "MIT"], ["LGPL-3.0"], ["Apache-2.0", "MIT", "Zlib"], ["ISC", "MIT"]]
 
 
 @pytest.fixture(scope="module")
