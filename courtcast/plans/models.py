@@ -69,12 +69,14 @@ def design(
     history_sizes: Sequence[int] = (),
     persist: bool = True,
     train: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> Design:
     """Encode clean rows for modelling.
 
     ``vocab_fit`` 'all' fits the vocabulary on every row of the design, 'train' on its training
     side only (test values it lacks set no slot). ``history_sizes`` adds ``prev`` and ``last{N}``
-    as numeric features and drops warm-up rows. ``train`` marks the training side where no date does.
+    as numeric features and drops warm-up rows. ``train`` marks the training side where no date does;
+    ``keep`` names further columns of the rows that stay.
     """
     numeric: tuple[str, ...] = (RANKER,)
     rows = clean
@@ -94,6 +96,7 @@ def design(
         F.col("FanDuelPts").alias("label"),
         "_train",
         "features",
+        *keep,
         *numeric,
         *encoding.slot_columns(sizes, numeric=numeric),
     )
@@ -267,6 +270,49 @@ def forecast_unscored_games_job(spark: SparkSession, base_dir: str) -> DataFrame
     return unscored.select("row_id", "date", "player").join(predictions, "row_id")
 
 
+FOREST_SETTINGS = ((10, 10), (10, 30), (30, 10), (30, 30))
+
+
+def tune_random_forest(
+    clean: DataFrame, settings: Sequence[tuple[int, int]] = FOREST_SETTINGS, valid_from: str = "2013-10-30"
+) -> DataFrame:
+    """Choose a forest's number of trees and depth on the games from ``valid_from`` to the holdout split,
+    then fit the chosen one on all games before the split and measure it on the later ones.
+
+    One encoded table serves all fits. Of equally good settings, fewer trees and then less depth win.
+    """
+    d = design(clean, "all", "before", keep=("date",))
+    early = F.col("date") < splits.cutoff_day(valid_from)
+    metrics = ("n", "mae", "rmse")
+    try:
+        fit_rows, valid_rows = d.train.where(early), d.train.where(~early)
+        n_fit = fit_rows.count()
+        tried = []
+        for trees, depth in settings:
+            scored = forest.fit_forest(fit_rows, trees, depth).transform(valid_rows)
+            tried.append((trees, depth, evaluation.regression_metrics(scored, metrics=metrics).first()))
+        best = min(tried, key=lambda t: (t[2].rmse if t[2].n else 0.0, t[0], t[1]))
+        scored = forest.fit_forest(d.train, best[0], best[1]).transform(d.test)
+        test = evaluation.regression_metrics(scored, metrics=metrics).first()
+    finally:
+        d.release()
+    rows = [
+        (trees, depth, n_fit, m.n, test.n, m.rmse, chosen, test.mae if chosen else None, test.rmse if chosen else None)
+        for trees, depth, m in tried
+        for chosen in [(trees, depth) == best[:2]]
+    ]
+    schema = (
+        "num_trees int, max_depth int, n_fit long, n_valid long, n_test long, valid_rmse double, chosen boolean, "
+        "test_mae double, test_rmse double"
+    )
+    return clean.sparkSession.createDataFrame(rows, schema)
+
+
+def tune_random_forest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forests of 10 and 30 trees and depths, the best of them measured on the held-out games."""
+    return tune_random_forest(clean_rows(spark, base_dir))
+
+
 def predict_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score held-out games with a model that was fitted, stored and loaded back.
 

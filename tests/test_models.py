@@ -105,6 +105,20 @@ def test_important_features_reduce_both_sides(spark, small_dir):
     assert kept and {i for r in rows for i in r.feature_idx} <= kept
 
 
+def test_forest_is_chosen_on_an_earlier_season(spark, small_dir):
+    clean = clean_rows(spark, small_dir)
+    rows = models.tune_random_forest(clean, [(5, 2), (2, 8), (5, 8)]).collect()
+    sizes = {(r.n_fit, r.n_valid, r.n_test) for r in rows}
+    assert sizes == {
+        tuple(clean.where(w).count() for w in (
+            "date < '2013-10-30'", "date >= '2013-10-30' AND date < '2014-11-15'", "date >= '2014-11-15'"
+        ))
+    }
+    (best,) = [r for r in rows if r.chosen]
+    assert best.valid_rmse == min(r.valid_rmse for r in rows) and best.test_rmse >= best.test_mae > 0
+    assert all(r.test_rmse is None for r in rows if not r.chosen)
+
+
 def test_unscored_games_get_a_forecast(spark, small_dir):
     rows = models.forecast_unscored_games_job(spark, small_dir).collect()
     raw = spark.read.parquet(f"{small_dir}/game_log.parquet").toPandas().set_index("row_id")
