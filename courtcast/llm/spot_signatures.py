@@ -9,19 +9,19 @@ only texts without any word have an empty set.
 
 from __future__ import annotations
 
-import hashlib
+import functools
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from courtcast.llm.common import read_table, stored
+from courtcast.llm.common import stored
 
 # Common words of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -159,84 +159,21 @@ def near_copies(documents: DataFrame, least: float = 0.8, doc_id: str = "doc_id"
     return alike.union(copies.select("a", F.col("id").alias("b"), F.lit(1.0).alias("likeness")))
 
 
-def with_next_text(documents: DataFrame, doc_id: str = "doc_id", parts: int | None = None) -> DataFrame:
-    """Rows (block, last, doc_id, text) such that each document and the one after it in the order
-    of ``doc_id`` are in one block; after the last document comes the first.
-
-    Blocks start at quantiles of the ids. A block's first row is also sent to the block before it,
-    with ``last`` set. So texts are shuffled once, and no task orders the whole table.
-    """
-    spark = documents.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = [F.lit(i / parts) for i in range(parts)]
-    starts = documents.select(F.percentile_approx(doc_id, F.array(*cuts), 10_000)).first()[0]
-    starts = sorted(set(starts or [0]))
-    splits = [-math.inf, *map(float, starts[1:]), math.inf]
-    if len(splits) < 3:
-        splits = [-math.inf, float(starts[0]), math.inf]  # one block, numbered 1
-    rows = documents.select(F.col(doc_id).alias("doc_id"), "text", F.col(doc_id).cast("double").alias("_at"))
-    blocks = Bucketizer(splits=splits, inputCol="_at", outputCol="_block").transform(rows)
-    own = F.struct(F.col("_block").cast("int").alias("block"), F.lit(False).alias("last"))
-    count = len(splits) - 1
-    before = (F.col("_block").cast("int") + count - 1) % count
-    if len(starts) == 1:
-        before = F.col("_block").cast("int")
-    again = F.struct(before.alias("block"), F.lit(True).alias("last"))
-    first = F.col("doc_id").isin(starts)
-    places = F.when(first, F.array(own, again)).otherwise(F.array(own))
-    return blocks.select(F.explode(places).alias("_to"), "doc_id", "text").select("_to.*", "doc_id", "text")
-
-
-def _edited(text: str, following: str) -> str:
-    half = len(text) // 2
-    return text[: len(text) - half] + following[:half]
-
-
-def compare_edits(documents: DataFrame) -> DataFrame:
-    """Fingerprint each text and an edited copy whose second half comes from the next document.
-
-    ``near_edited`` and ``near_next`` are the text's likeness to its edited copy and to the next
-    document: how far fingerprints follow an edit, and how far they keep unrelated texts apart.
-    NULL texts count as empty. Ids must be unique and not NULL.
-    """
-    spark = documents.sparkSession
-    placed = with_next_text(documents)
-    placed = placed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
-    ordered = placed.sortWithinPartitions("block", "last", "doc_id")
+def compare_texts(rows: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
+    """``rows`` without their texts, but with ``<column>_fingerprint`` of each text column and
+    ``near_<column>``: how alike ``text`` is to each of the ``others``. NULL texts count as empty."""
+    columns = [text, *others]
+    kept = [f for f in rows.schema.fields if f.name not in columns]
+    added = [T.StructField(f"{c}_fingerprint", T.StringType()) for c in columns]
+    added += [T.StructField(f"near_{c}", T.DoubleType()) for c in others]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None  # the row before, with its signatures
+        found = functools.lru_cache(4)(signatures)  # a text often comes again in the next row
         for batch in batches:
-            rows = []
-            for block, last, doc_id, text in batch.itertuples(index=False, name=None):
-                text = text or ""
-                found = signatures(text)
-                if held and held[0] == block:
-                    _, own_id, own, mine = held
-                    edited = _edited(own, text)
-                    theirs = signatures(edited)
-                    rows.append(
-                        (
-                            own_id,
-                            len(own),
-                            hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-                            fingerprint(mine),
-                            fingerprint(theirs),
-                            likeness(mine, theirs),
-                            likeness(mine, found),
-                        )
-                    )
-                held = None if last else (block, doc_id, text, found)
-            yield pd.DataFrame(rows, columns=names)
-
-    schema = (
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-        "edited_fingerprint string, near_edited double, near_next double"
-    )
-    names = [c.split()[0] for c in schema.split(", ")]
-    return ordered.mapInPandas(compare, schema)
-
-
-def edited_fingerprints_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited copies, with likenesses."""
-    return compare_edits(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+            out = []
+            for texts in batch[columns].itertuples(index=False, name=None):
+                sets = [found(t or "") for t in texts]
+                out.append([*map(fingerprint, sets), *(likeness(sets[0], other) for other in sets[1:])])
+            yield pd.concat([batch.drop(columns=columns), pd.DataFrame(out, batch.index, [f.name for f in added])], axis=1)
+
+    return rows.mapInPandas(compare, T.StructType([*kept, *added]))

@@ -144,12 +144,15 @@ def test_near_copies_match_brute_force(spark, least):
     assert {(r.a, r.b): r.likeness for r in got} == pytest.approx(want)
 
 
-@pytest.mark.parametrize("parts", [1, 3, 50])
-def test_next_text_goes_round(spark, parts):
-    docs = spark.createDataFrame([(i * 7 % 31, f"the text {i * 7 % 31} is") for i in range(31)], "doc_id long, text string")
-    placed = spot_signatures.with_next_text(docs, parts=parts).orderBy("block", "last", "doc_id").collect()
-    pairs = {(a.doc_id, b.doc_id) for a, b in zip(placed, placed[1:]) if a.block == b.block and not a.last}
-    assert pairs == {(i, (i + 1) % 31) for i in range(31)}
+def test_texts_are_compared_with_others(spark):
+    texts = [(1, prose(1), prose(1) + " more"), (2, None, ""), (3, "the one", None), (4, prose(2), prose(3))]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, other string")
+    got = {r.doc_id: r for r in spot_signatures.compare_texts(rows, "text", ["other"]).collect()}
+    for doc_id, text, other in texts:
+        a, b = spot_signatures.signatures(text), spot_signatures.signatures(other)
+        want = (spot_signatures.fingerprint(a), spot_signatures.fingerprint(b), spot_signatures.likeness(a, b))
+        assert got[doc_id][1:] == want
+    assert spot_signatures.compare_texts(rows.limit(0), "text", ["other"]).count() == 0
 
 
 def test_toxicity_on_held_out_labels(spark, data_root):
