@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from courtcast.spec import CATEGORICAL, RANKER, ROW_ID
 
 NUMERIC = (RANKER,)
-# Levels that start with the same characters are numbered by one task.
-PREFIX_CHARS = 4
 
 
 def long_form(df: DataFrame, cols: Sequence[str] = CATEGORICAL, keep: Sequence[str] = (ROW_ID,)) -> DataFrame:
@@ -40,16 +38,21 @@ def category_vocabulary(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> Dat
     """(source_col, level, level_idx): each column's distinct non-NULL values numbered from 0.
 
     Levels are ordered by code point (Spark compares strings by their UTF-8 bytes, which orders
-    them by code point). Each task numbers the levels that share their first characters; the number
-    of levels in earlier groups is added to that.
+    them by code point). They are sorted in ranges of about equal size, whatever they have in common;
+    each task numbers its own range, and the sizes of the ranges before are added to that. The sorted
+    levels are stored in the checkpoint folder.
     """
-    levels = long_form(df, cols, keep=()).distinct().withColumn("_start", F.substring("level", 1, PREFIX_CHARS))
-    sizes = levels.groupBy("source_col", "_start").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("source_col").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("source_col", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbering = Window.partitionBy("source_col", "_start").orderBy("level")
-    return levels.join(offsets, ["source_col", "_start"]).select(
-        "source_col", "level", (F.col("_before") + F.row_number().over(numbering) - 1).cast("long").alias("level_idx")
+    levels = long_form(df, cols, keep=()).distinct()
+    ordered = levels.repartitionByRange("source_col", "level").sortWithinPartitions("source_col", "level")
+    # An id holds the number of the range and, in its lower 33 bits, the place within.
+    ordered = ordered.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = ordered.groupBy(part.alias("_part"), "source_col").agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first"))
+    earlier = Window.partitionBy("source_col").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")
+    offsets = sizes.select("_part", "source_col", before.alias("_before"))  # a row for each range and column
+    return ordered.withColumn("_part", part).join(F.broadcast(offsets), ["_part", "source_col"]).select(
+        "source_col", "level", (F.col("_before") + place).cast("long").alias("level_idx")
     )
 
 

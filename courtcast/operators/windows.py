@@ -93,6 +93,19 @@ def entity_window(
     return settled.unionByName(redone).unionByName(orphans)
 
 
+def in_stretches(df: DataFrame, entity: str, date: str, id_col: str, hot_rows: int | None = None) -> DataFrame:
+    """``df`` with ``_chunk``: 0, or for entities above the threshold the number of the stretch of about
+    that many rows, in the order of ``date`` and ``id_col``. No row may lack its entity."""
+    counts = df.groupBy(entity).agg(F.count(F.lit(1)).alias("_n"))
+    largest, total = counts.agg(F.coalesce(F.max("_n"), F.lit(0)), F.coalesce(F.sum("_n"), F.lit(0))).first()
+    limit = _threshold(total, hot_rows)
+    if largest <= limit:
+        return df.withColumn("_chunk", F.lit(0).cast("long"))
+    hot = counts.where(F.col("_n") > limit).select(entity, F.lit(True).alias("_hot"))
+    flagged = df.join(hot, entity, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+    return _assign_chunks(flagged, entity, date, id_col, limit).drop("_hot")
+
+
 def _types(df: DataFrame, names: Sequence[str]):
     kinds = {f.name: f.dataType for f in df.schema.fields}
     return [(n, kinds[n]) for n in names]

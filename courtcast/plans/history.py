@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtcast.functions import season_start_year
-from courtcast.operators import history, ordering
+from courtcast.operators import history, ordering, smoothing, splits
 from courtcast.plans.cleaning import CLEAN_ROWS_SQL, clean_rows
 from courtcast.spec import HISTORY_SIZES, SEASON_START_MONTH
 
@@ -153,3 +154,22 @@ def sort_newest_first_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean log sorted newest first, with its position from 1."""
     clean = clean_rows(spark, base_dir).select("row_id", "date", "player", "FanDuelPts")
     return ordering.sort_newest_first(clean).select("pos", "row_id", "date", "player", "FanDuelPts")
+
+
+def forecast_by_smoothing_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast held-out games by exponential smoothing, each player with the weight that did best on the
+    games before the split (0.1 for players without such games)."""
+    forecasts = smoothing.smoothed_forecasts(clean_rows(spark, base_dir)).checkpoint()
+    train = splits.is_train("before")
+    alphas = smoothing.best_weights(forecasts.where(train))
+    later = forecasts.where(~train & F.col("forecasts").isNotNull()).join(alphas, "player", "left")
+    alpha = F.coalesce("alpha", F.lit(smoothing.WEIGHTS[0]))
+    place = F.array_position(F.array(*map(F.lit, smoothing.WEIGHTS)), alpha).cast("int")
+    return later.select(
+        "row_id",
+        "player",
+        "date",
+        alpha.alias("alpha"),
+        F.col("FanDuelPts").alias("label"),
+        F.element_at("forecasts", place).alias("prediction"),
+    )

@@ -100,3 +100,12 @@ def test_joined_blocks_hold_each_row_once(spark, small_dir):
     got = jobs.join_feature_blocks_job(spark, small_dir).collect()
     assert sorted(r.row_id for r in got) == sorted(players)
     assert all(r.player.toArray().sum() == (players[r.row_id] is not None) for r in got)
+
+
+def test_levels_with_a_common_start_are_numbered_by_many_tasks(spark):
+    names = spark.range(20_000).select(F.format_string("common start %05d", "id").alias("player"))
+    rows = names.withColumn("team_id", F.lit("T")).withColumn("none", F.lit(None).cast("string"))
+    found = encoding.category_vocabulary(rows.repartition(5), ("player", "team_id", "none"))
+    got = found.where("source_col = 'player'").orderBy("level").select("level_idx").collect()
+    assert [r.level_idx for r in got] == list(range(20_000))
+    assert [tuple(r) for r in found.where("source_col <> 'player'").collect()] == [("team_id", "T", 0)]

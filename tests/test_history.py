@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtcast.functions import season_start_year
-from courtcast.operators import history
+from courtcast.operators import history, smoothing
 from courtcast.operators.ordering import position_newest_first
 from courtcast.plans import history as jobs
 from courtcast.plans.cleaning import clean_rows
@@ -141,3 +142,34 @@ def test_rows_without_a_date_stay(spark, hot_rows):
     assert_same_rows(got.select("row_id", "prev"), _plain_history(df, ()).select("row_id", "prev"))
     places = position_newest_first(df).orderBy("pos").collect()
     assert [r.pos for r in places] == list(range(50)) and all(r.date is None for r in places[40:])
+
+
+@pytest.mark.parametrize("hot_rows", [None, 7])
+def test_smoothed_forecasts_match_a_plain_loop(spark, odd_dir, hot_rows):
+    clean = clean_rows(spark, odd_dir).dropDuplicates(["row_id"])
+    got = smoothing.smoothed_forecasts(clean, hot_rows=hot_rows).collect()
+    rows = clean.where("player IS NOT NULL").orderBy("player", "date", "row_id").collect()
+    levels, want = {}, {}
+    for r in rows:
+        before = levels.get(r.player)
+        want[r.row_id] = before
+        y = r.FanDuelPts
+        levels[r.player] = [y if before is None else w * y + (1 - w) * before[i] for i, w in enumerate(smoothing.WEIGHTS)]
+    assert len(got) == len(want)
+    for r in got:
+        assert r.forecasts == (want[r.row_id] and pytest.approx(want[r.row_id], abs=1e-9))
+
+
+def test_each_player_has_the_weight_that_did_best(spark, small_dir):
+    clean = clean_rows(spark, small_dir)
+    series = smoothing.smoothed_forecasts(clean).where("date < '2014-11-15' AND forecasts IS NOT NULL").toPandas()
+    alphas = {}
+    for player, rows in series.groupby("player"):
+        off = np.stack(rows["forecasts"]) - rows["FanDuelPts"].to_numpy()[:, None]
+        alphas[player] = smoothing.WEIGHTS[int(np.argmin(np.round((off**2).sum(0), 6)))]
+    got = jobs.forecast_by_smoothing_job(spark, small_dir).collect()
+    assert got and all(r.alpha == alphas.get(r.player, 0.1) for r in got)
+    earlier = clean.toPandas()
+    for r in got[:50]:
+        scores = earlier[(earlier["player"] == r.player) & (earlier["date"] <= r.date)]["FanDuelPts"]
+        assert scores.min() - 1e-9 <= r.prediction <= scores.max() + 1e-9
