@@ -198,7 +198,12 @@ def sentence_identifiers(text: Column, sentences: dict[str, str] = KNOWN) -> Col
     parts = F.regexp_replace(parts, r"[^\p{L}\p{N}\n]+", " ")
     parts = F.regexp_replace(parts, r" ?\n[ \n]*", "\n")
     for words, pattern, known_by in VARIABLE:
-        parts = F.when(F.contains(parts, F.lit(words)), F.regexp_replace(parts, pattern, known_by)).otherwise(parts)
+
+        def fill_in(p: Column) -> Column:
+            return F.when(F.contains(p, F.lit(words)), F.regexp_replace(p, pattern, known_by)).otherwise(p)
+
+        # The variable of a transform is worked out once, however often it is used.
+        parts = F.get(F.transform(F.array(parts), fill_in), F.lit(0))
     longest_first = sorted(sentences, key=len, reverse=True)
     pattern = r"\n(" + "|".join(words.replace(" ", r"[ \n]") for words in longest_first) + r")(?=\n)"
     found = F.regexp_extract_all(parts, F.lit(pattern), F.lit(1))
