@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ ANCHORS = frozenset(
     """.split()
 )
 CHAIN = 3
+ROWS = 256  # rows whose texts are compared at once, to hold few texts in memory
 WORD = re.compile(r"\w+")
 
 
@@ -167,13 +169,17 @@ def compare_texts(rows: DataFrame, text: str, others: Sequence[str]) -> DataFram
     added = [T.StructField(f"{c}_fingerprint", T.StringType()) for c in columns]
     added += [T.StructField(f"near_{c}", T.DoubleType()) for c in others]
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = functools.lru_cache(4)(signatures)  # a text often comes again in the next row
         for batch in batches:
-            out = []
-            for texts in batch[columns].itertuples(index=False, name=None):
-                sets = [found(t or "") for t in texts]
-                out.append([*map(fingerprint, sets), *(likeness(sets[0], other) for other in sets[1:])])
-            yield pd.concat([batch.drop(columns=columns), pd.DataFrame(out, batch.index, [f.name for f in added])], axis=1)
-
-    return rows.mapInPandas(compare, T.StructType([*kept, *added]))
+            for at in range(0, len(batch), ROWS):
+                part, out = batch.slice(at, ROWS), []
+                for texts in zip(*(part.column(c).to_pylist() for c in columns)):
+                    sets = [found(t or "") for t in texts]
+                    out.append([*map(fingerprint, sets), *(likeness(sets[0], other) for other in sets[1:])])
+                arrays = [part.column(f.name) for f in kept]
+                arrays += [pa.array(values, types[f.dataType]) for f, values in zip(added, zip(*out))]
+                yield pa.RecordBatch.from_arrays(arrays, [f.name for f in [*kept, *added]])
+
+    types = {T.StringType(): pa.string(), T.DoubleType(): pa.float64()}
+    return rows.mapInArrow(compare, T.StructType([*kept, *added]))
