@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.functions import season_start_year
-from courtcast.operators import history, ordering, smoothing, splits
-from courtcast.plans.cleaning import CLEAN_ROWS_SQL, clean_rows
-from courtcast.spec import HISTORY_SIZES, SEASON_START_MONTH
+from courtcast.operators import as_known, cleaning, history, ordering, smoothing, splits
+from courtcast.plans.cleaning import CLEAN_ROWS_SQL, UPSERT_GAME_LOG_SQL, clean_rows, clean_rows_sql
+from courtcast.sources import scan_game_log
+from courtcast.spec import GAME_IDENTITY, HISTORY_SIZES, SEASON_START_MONTH
 
 
 def _frame(start: str, end: str) -> str:
@@ -96,6 +97,27 @@ SELECT CAST(row_number() OVER (ORDER BY date DESC, row_id DESC) AS BIGINT) AS po
 FROM ({CLEAN_ROWS_SQL}) c
 """
 
+# For every player and day with a game: all versions loaded before that day, the latest of each line, in order.
+FEATURES_KNOWN_BEFORE_GAME_SQL = f"""
+WITH games AS (SELECT row_id, player, date, FanDuelPts FROM ({clean_rows_sql(f"({UPSERT_GAME_LOG_SQL}) latest")}) c),
+versions AS (
+    SELECT a.day, v.*, row_number() OVER (
+        PARTITION BY a.day, {", ".join(f"v.{c}" for c in GAME_IDENTITY)} ORDER BY v.ingested_at DESC, v.row_id DESC) AS version
+    FROM (SELECT DISTINCT player, date AS day FROM games) a
+    JOIN game_log v ON v.player = a.player AND v.ingested_at < a.day AND v.date < strftime(a.day, '%Y-%m-%d')
+), known AS (
+    SELECT day, player, FanDuelPts AS score,
+           row_number() OVER (PARTITION BY player, day ORDER BY date DESC, row_id DESC) AS place
+    FROM versions WHERE version = 1 AND row_id IN (SELECT row_id FROM ({CLEAN_ROWS_SQL}) c)
+), features AS (
+    SELECT player, day, count(*) AS known, max(score) FILTER (place = 1) AS prev,
+           {", ".join(f"CASE WHEN count(*) >= {n} THEN avg(score) FILTER (place <= {n}) END AS last{n}" for n in HISTORY_SIZES)}
+    FROM known GROUP BY player, day
+)
+SELECT g.*, coalesce(known, 0) AS known, prev, {", ".join(f"last{n}" for n in HISTORY_SIZES)}
+FROM games g LEFT JOIN features f ON g.player = f.player AND g.date = f.day
+"""
+
 
 def previous_game_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clean game with the player's previous score."""
@@ -144,6 +166,14 @@ def player_form_by_season_job(
     )
 
 
+def features_known_before_game_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each game's history from what had been loaded before its day, so that late games and later
+    corrections can't leak into training."""
+    raw = scan_game_log(spark, base_dir)
+    games = cleaning.clean_game_log(cleaning.latest_versions(raw, GAME_IDENTITY))
+    return as_known.history_as_known(games.select("row_id", "player", "date", "FanDuelPts"), raw)
+
+
 def row_position_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean rows numbered 0 to n-1 newest first (ties by row id descending)."""
     clean = clean_rows(spark, base_dir).select("row_id", "date")

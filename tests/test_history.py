@@ -11,10 +11,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtcast.functions import season_start_year
-from courtcast.operators import history, smoothing
+from courtcast.operators import as_known, cleaning, history, smoothing
 from courtcast.operators.ordering import position_newest_first
 from courtcast.plans import history as jobs
 from courtcast.plans.cleaning import clean_rows
+from courtcast.spec import GAME_IDENTITY, GAME_LOG_SCHEMA
 from tests.conftest import assert_same_rows, duck_query
 
 CASES = [
@@ -23,6 +24,7 @@ CASES = [
     (jobs.rolling_mean_forward_job, jobs.ROLLING_MEAN_FORWARD_SQL),
     (jobs.player_history_features_job, jobs.PLAYER_HISTORY_FEATURES_SQL),
     (jobs.player_form_by_season_job, jobs.PLAYER_FORM_BY_SEASON_SQL),
+    (jobs.features_known_before_game_job, jobs.FEATURES_KNOWN_BEFORE_GAME_SQL),
     (jobs.row_position_job, jobs.ROW_POSITION_SQL),
     (jobs.sort_newest_first_job, jobs.SORT_NEWEST_FIRST_SQL),
 ]
@@ -173,3 +175,39 @@ def test_each_player_has_the_weight_that_did_best(spark, small_dir):
     for r in got[:50]:
         scores = earlier[(earlier["player"] == r.player) & (earlier["date"] <= r.date)]["FanDuelPts"]
         assert scores.min() - 1e-9 <= r.prediction <= scores.max() + 1e-9
+
+
+def test_later_corrections_and_late_games_are_not_known_before(spark):
+    """Rows made up for the test: a corrected score, a withdrawn one, a late game and two on one day."""
+    day = lambda n, hour=0: dt.datetime(2014, 1, n, hour)
+    line = lambda row_id, game, score, loaded, player="ann", ranker="1": (
+        row_id, f"2014-01-{game:02}", player, "A", "@", "B", ranker, score, loaded
+    )
+    raw = spark.createDataFrame(
+        [
+            line(1, 1, 10.0, day(1, 23)),
+            line(2, 1, 70.0, day(4, 1)),  # corrects the first; known from the 5th on
+            line(3, 2, 20.0, day(3)),  # loaded at midnight: not before the 3rd
+            line(4, 3, 30.0, day(6)),  # late
+            line(5, 4, 40.0, day(4, 5), ranker="2"),
+            line(6, 4, 50.0, day(4, 5), ranker="3"),
+            line(7, 5, 60.0, day(5, 5)),
+            line(8, 2, None, day(7, 1)),  # takes the game of the 2nd away
+            line(9, 9, 90.0, day(9, 1)),
+            line(10, 9, 5.0, day(9, 1), player=None),
+        ],
+        GAME_LOG_SCHEMA,
+    )
+    games = cleaning.clean_game_log(cleaning.latest_versions(raw, GAME_IDENTITY))
+    games = games.select("row_id", "player", "date", "FanDuelPts")
+    for span in (2, 128):
+        rows = as_known.history_as_known(games, raw, sizes=(3,), span=span).collect()
+        assert {r.row_id: (r.known, r.prev, r.last3) for r in rows} == {
+            2: (0, None, None),
+            4: (1, 10, None),
+            5: (2, 20, None),
+            6: (2, 20, None),
+            7: (4, 50, pytest.approx(110 / 3)),
+            9: (5, 60, 50),
+            10: (0, None, None),
+        }
