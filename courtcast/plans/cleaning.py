@@ -11,21 +11,18 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from courtcast.functions import parse_game_date, whole_number
-from courtcast.operators import cleaning, splits
+from courtcast.operators import cleaning, merging, splits
 from courtcast.sources import (
     DEFAULT_DATABASE,
     check_every_file,
-    create_partitioned_table,
     read_table,
-    replace_partitions,
     scan_game_log,
     table_path,
     write_table,
 )
-from courtcast.spec import CLEANING_CUTOFFS, GAME_IDENTITY, GAME_LOG_SCHEMA, SPLIT_DATE
+from courtcast.spec import CLEANING_CUTOFFS, GAME_LOG_SCHEMA, SPLIT_DATE
 
 # ---------------------------------------------------------------------------------------------
 # Reference SQL. Clean rows: a score that is neither NULL nor NaN, a strict YYYY-MM-DD date after
@@ -219,13 +216,8 @@ def merge_latest_versions(
     and older copies of a line never replace a newer one. The table is partitioned by month, and
     only the months in ``batch`` are read and rewritten; a merge that fails changes nothing.
     """
-    month = F.coalesce(F.nullif(F.regexp_extract("date", "^[0-9]{4}-[0-9]{2}", 0), F.lit("")), F.lit("other"))
-    schema = T.StructType([*batch.schema.fields, T.StructField("month", T.StringType())])
-    qualified = create_partitioned_table(spark, table, schema, "month", database)
-    target = spark.table(qualified)
-    existing = target.join(batch.select(month.alias("month")).distinct(), "month", "left_semi")
-    merged = cleaning.latest_versions(existing.select(*batch.columns).unionByName(batch), GAME_IDENTITY)
-    replace_partitions(merged.withColumn("month", month), qualified, "month")
+    qualified = merging.create_log_table(spark, table, batch.schema, database)
+    merging.merge_into_log(batch, qualified)
     return spark.table(qualified).select(*batch.columns)
 
 

@@ -2,14 +2,15 @@
 
 New files of the raw log are read as a stream. Each micro-batch is merged into a *lines* table
 that keeps the latest loaded version of every game line (identity: the raw texts of date, player,
-team, opponent, location and ranker). The lines table is partitioned by the raw date text, and a
-batch rewrites only the date partitions it touches, so the cost of a merge follows the batch, not
-the table. Late rows, however late, land in their own date partition and replace older versions.
+team, opponent, location and ranker). The lines table is partitioned by month, and a batch reads and
+rewrites only the months it touches. Late rows, however late, land in their own month and replace
+older versions.
 
 Optionally a *form* table keeps every clean game's player history (previous score and trailing
 means) current: after each merge, the history of the players a batch touched is recomputed and
 their rows are replaced in the player buckets they live in. A late game therefore updates the
-history of that player's later games. This step reads the lines of all dates.
+history of that player's later games. The form table already holds these players' other games, so this
+step reads only the batch's months of the lines table and the buckets of the batch's players.
 
 Progress lives in a checkpoint under the shared work directory; the merge is idempotent, so a
 batch replayed after a failure or restart leaves both tables as they were.
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtcast.operators import cleaning, history
+from courtcast.operators import cleaning, history, merging
 from courtcast.sources import (
     DEFAULT_DATABASE,
     create_partitioned_table,
@@ -32,7 +33,7 @@ from courtcast.sources import (
     shared_work_dir,
     table_property,
 )
-from courtcast.spec import GAME_IDENTITY, GAME_LOG_SCHEMA, HISTORY_SIZES
+from courtcast.spec import GAME_LOG_SCHEMA, HISTORY_SIZES
 
 CHECKPOINT_PROPERTY = "courtcast.checkpoint"
 # Player buckets of the form table: a batch rewrites only the buckets of the players it touched.
@@ -49,21 +50,11 @@ def game_log_stream(
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def merge_batch(batch: DataFrame, lines: str) -> None:
-    """Merge one batch into the lines table: latest version per game line, touched dates only."""
-    spark = batch.sparkSession
-    current = spark.table(lines)
-    touched = batch.select("date").distinct()
-    existing = current.join(touched, current["date"].eqNullSafe(touched["date"]), "left_semi")
-    merged = cleaning.latest_versions(existing.unionByName(batch), GAME_IDENTITY)
-    # The touched partitions are both read and replaced: cut the lineage first.
-    replace_partitions(merged.checkpoint(), lines, "date")
-
-
 def _bucket(col: str = "player"):
-    return F.pmod(F.hash(F.col(col)), F.lit(FORM_BUCKETS))
+    return F.pmod(F.hash(F.col(col)), F.lit(FORM_BUCKETS)).cast("int")
 
 
+GAME_COLUMNS = ("row_id", "player", "date", "FanDuelPts")
 FORM_SCHEMA = T.StructType(
     [
         T.StructField("row_id", T.LongType()),
@@ -77,22 +68,28 @@ FORM_SCHEMA = T.StructType(
 )
 
 
-def refresh_form(batch: DataFrame, lines: str, form: str, sizes: Sequence[int] = HISTORY_SIZES) -> None:
-    """Recompute the history of the players in ``batch`` and replace their rows in ``form``."""
+def refresh_form(
+    batch: DataFrame, months: Sequence[str], lines: str, form: str, sizes: Sequence[int] = HISTORY_SIZES
+) -> None:
+    """Recompute the history of the players in ``batch``, whose rows fall in ``months``, and replace
+    their rows in ``form``."""
     spark = batch.sparkSession
     players = batch.select("player").distinct()
-    clean = cleaning.clean_game_log(spark.table(lines))
-    affected = clean.join(players, clean["player"].eqNullSafe(players["player"]), "left_semi")
-    # The history reads its input several times: keep the few columns of these players' lines.
-    games = affected.select("row_id", "player", "date", "FanDuelPts").checkpoint()
-    fresh = history.player_history(games, sizes).withColumn("bucket", _bucket().cast("int"))
-    touched = players.select(_bucket().cast("int").alias("bucket")).distinct()
-    current = spark.table(form)
-    kept = current.join(touched, "bucket", "left_semi").join(
-        players, current["player"].eqNullSafe(players["player"]), "left_anti"
-    )
-    rows = kept.unionByName(fresh.select(*current.columns)).checkpoint()
-    replace_partitions(rows, form, "bucket", touched)
+    buckets = [row[0] for row in players.select(_bucket()).distinct().collect()]  # FORM_BUCKETS at most
+    current = spark.table(form).where(F.col("bucket").isin(buckets))
+    is_touched = current["player"].eqNullSafe(players["player"])
+
+    clean = cleaning.clean_game_log(spark.table(lines).where(F.col(merging.MONTH).isin(months)))
+    fresh = clean.join(players, clean["player"].eqNullSafe(players["player"]), "left_semi")
+    other_months = ~F.date_format("date", "yyyy-MM").isin(months)
+    earlier = current.join(players, is_touched, "left_semi").where(other_months)
+    # The history reads its input several times: keep the few columns of these players' games.
+    games = fresh.select(*GAME_COLUMNS).unionByName(earlier.select(*GAME_COLUMNS)).checkpoint()
+
+    rows = history.player_history(games, sizes).withColumn("bucket", _bucket())
+    others = current.join(players, is_touched, "left_anti")
+    touched = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+    replace_partitions(others.unionByName(rows.select(*current.columns)), form, "bucket", touched)
 
 
 def run_ingest(
@@ -107,7 +104,7 @@ def run_ingest(
     The first run creates the tables and a new checkpoint folder recorded on the lines table, so
     a later run resumes from that checkpoint; a rerun with no new files changes nothing.
     """
-    lines = create_partitioned_table(spark, f"{name}_lines", GAME_LOG_SCHEMA, "date", database)
+    lines = merging.create_log_table(spark, f"{name}_lines", GAME_LOG_SCHEMA, database)
     form = (
         create_partitioned_table(spark, f"{name}_form", FORM_SCHEMA, "bucket", database)
         if with_form
@@ -119,9 +116,9 @@ def run_ingest(
         spark.sql(f"ALTER TABLE {lines} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')")
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(batch, lines)
-        if form is not None:
-            refresh_form(batch, lines, form)
+        months = merging.merge_into_log(batch, lines)
+        if form is not None and months:
+            refresh_form(batch, months, lines, form)
 
     query = (
         source.writeStream.foreachBatch(per_batch)
