@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from courtcast.llm.common import checkpointed, read_table
 
 BLOCK = 2048  # vectors in one packed row
-SPANS = 8  # tasks that share the candidates of one block of queries
+SPANS = 8  # tasks that share the candidates of one group of queries
+TOGETHER = 16  # blocks of queries that one task searches for, so that it gets each candidate once for all
 SAMPLE = 20_000  # vectors that the rotation is fitted on
 
 
@@ -128,36 +129,41 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20) -> D
     axes = _rotation(vectors, size)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    # Every block of queries meets every block of candidates; candidates are dealt over SPANS
+    # Every group of queries meets every block of candidates; candidates are dealt over SPANS
     # tasks in turn, so that each task starts with long vectors.
     asked = checkpointed(
         _packed(queries, max(1, tasks // SPANS)).select(F.monotonically_increasing_id().alias("q"), "ids", "v")
     )
-    blocks = [r.q for r in asked.select("q").collect()]  # one number for each 2048 queries
+    blocks = sorted(r.q for r in asked.select("q").collect())  # one number for each 2048 queries
+    starts = blocks[::TOGETHER]
+    group = F.array_max(F.filter(F.array(*map(F.lit, starts)).cast("array<long>"), lambda start: start <= F.col("q")))
     turn = F.pmod(F.monotonically_increasing_id(), F.lit(SPANS)).alias("span")
     offered = _packed(vectors, tasks).select(turn, "longest", "ids", "v")
-    offered = offered.withColumn("q", F.explode(F.array(*map(F.lit, blocks)).cast("array<long>")))
-    asked = asked.select("q", F.explode(F.sequence(F.lit(0), F.lit(SPANS - 1))).alias("span"), "ids", "v")
-    both = asked.withColumn("longest", F.lit(None).cast("double")).unionByName(offered)
-    met = both.repartition(tasks, "q", "span").sortWithinPartitions(
-        "q", "span", F.desc_nulls_first("longest")
+    offered = offered.withColumn("group", F.explode(F.array(*map(F.lit, starts)).cast("array<long>")))
+    spans = F.explode(F.sequence(F.lit(0), F.lit(SPANS - 1))).alias("span")
+    asked = asked.select(group.alias("group"), spans, F.lit(None).cast("double").alias("longest"), "ids", "v")
+    met = (
+        asked.unionByName(offered)
+        .repartition(tasks, "group", "span")
+        .sortWithinPartitions("group", "span", F.desc_nulls_first("longest"))
     )
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = None
+        now, searches = None, []
         for batch in batches:
-            for longest, ids, v in zip(batch["longest"], batch["ids"], batch["v"]):
+            for group, span, longest, ids, v in batch[["group", "span", "longest", "ids", "v"]].itertuples(index=False):
+                if (group, span) != now:
+                    yield from (best.rows() for best in searches)
+                    now, searches = (group, span), []
                 ids, v = np.frombuffer(ids, np.int64), np.frombuffer(v).reshape(-1, size)
                 if np.isnan(longest):
-                    if best:
-                        yield best.rows()
-                    best = _Best(ids, v, axes, k)
+                    searches.append(_Best(ids, v, axes, k))
                 else:
-                    best.add(longest, ids, v, axes)
-        if best:
-            yield best.rows()
+                    for best in searches:
+                        best.add(longest, ids, v, axes)
+        yield from (best.rows() for best in searches)
 
-    found = met.select("longest", "ids", "v").mapInPandas(search, "query_id long, vec_id long, score long")
+    found = met.mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -27,6 +27,20 @@ def test_top_products_with_ties_and_bad_vectors(spark):
     assert [tuple(r) for r in got] == [(1, 1, 0, 4096), (1, 2, 2, 4096), (1, 3, 3, 4096)]
 
 
+def test_top_products_of_many_blocks_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(inner_product, "BLOCK", 3)
+    monkeypatch.setattr(inner_product, "TOGETHER", 2)
+    numbers = np.random.default_rng(5).integers(-9, 10, (60, 4)) * np.arange(60)[:, None]
+    vectors = spark.createDataFrame([(i, row.astype(float).tolist()) for i, row in enumerate(numbers)], "id long, v array<double>")
+    products = numbers @ numbers.T
+    expected = {
+        (q, rank, i, products[q, i])
+        for q in range(60)
+        for rank, i in enumerate(sorted(set(range(60)) - {q}, key=lambda i: (-products[q, i], i))[:5], 1)
+    }
+    assert {tuple(r) for r in inner_product.top_inner_products(vectors, vectors, k=5).collect()} == expected
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 1000])
 def test_permutation_takes_every_place_once(count):
     assert sorted(token_shards.permuted(np.arange(count), count, key=3)) == list(range(count))
