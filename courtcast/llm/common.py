@@ -14,10 +14,13 @@ __all__ = ["read_table", "shared_folder", "checkpointed", "stored", "text_groups
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a session without one (a local test) gets its own."""
+    """The session's shared checkpoint folder. A local session without one gets its own; on a cluster,
+    where executors couldn't reach it, that is an error."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         path = tempfile.mkdtemp(prefix="courtcast-checkpoints-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
