@@ -152,6 +152,18 @@ def grouped_rows(
     return GroupedRows(rows.checkpoint(), Layout(list(numeric), [f"place_{c}" for c in categorical], features, blocks))
 
 
+def predicted(rows: DataFrame, terms: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """``rows`` with the ``prediction`` of a model given by its ``terms`` (see ``Fits.terms``), which are
+    joined to the rows. Values that the model doesn't know add nothing."""
+    numbers = terms.where("level IS NULL").select("source_col", "coefficient").collect()
+    total = sum((F.col(c) * x if c else F.lit(x) for c, x in numbers), F.lit(0.0))
+    for i, column in enumerate(categorical):
+        mine = terms.where((F.col("source_col") == column) & F.col("level").isNotNull())
+        rows = rows.join(mine.select(F.col("level").alias(column), F.col("coefficient").alias(f"_term{i}")), column, "left")
+        total += F.coalesce(f"_term{i}", F.lit(0.0))
+    return rows.withColumn("prediction", total).drop(*[f"_term{i}" for i in range(len(categorical))])
+
+
 @dataclass
 class Fits:
     """Fitted models. ``coefficients`` has the intercept and the features' coefficients for each fit,
@@ -177,6 +189,18 @@ class Fits:
 
         return self.data.sums.mapInPandas(effects, "group string, effects array<double>")
 
+    def terms(self, fit: int = 0, group: str = PLAYER) -> DataFrame:
+        """One fitted model as a table that can be stored: (source_col, level, coefficient).
+
+        ``level`` is NULL for numbers and for the intercept, which has no ``source_col`` either.
+        """
+        named = [(None, None), *self.data.layout.features]
+        rows = [(column, level, float(x)) for (column, level), x in zip(named, self.coefficients[fit])]
+        schema = "source_col string, level string, coefficient double"
+        effect = F.get("effects", F.lit(fit)).alias("coefficient")
+        groups = self.group_effects().select(F.lit(group).alias("source_col"), F.col("group").alias("level"), effect)
+        return self.data.rows.sparkSession.createDataFrame(rows, schema).unionByName(groups)
+
     def errors(self, blocks: Sequence[int]) -> np.ndarray:
         """For each fit and block: the rows of the block, the sum of their absolute errors and that of
         their squared errors. Blocks that ``blocks`` doesn't name have zeros."""

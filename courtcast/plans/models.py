@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,11 +22,12 @@ from pyspark.sql import functions as F
 
 from courtcast.functions import is_missing
 from courtcast.ml import forest, linear, svr
+from courtcast.ml.grouped import fit_grouped, grouped_rows, predicted
 from courtcast.operators import encoding, evaluation, history, splits
 from courtcast.operators.cleaning import clean_game_log
 from courtcast.plans.cleaning import CLEAN_ROWS_SQL, clean_rows, source_tag
 from courtcast.sources import DEFAULT_DATABASE, read_table, scan_game_log, shared_work_dir, write_table
-from courtcast.spec import CATEGORICAL, RANKER, SPLIT_DATE, TARGET
+from courtcast.spec import CATEGORICAL, PLAYER, RANKER, SPLIT_DATE, TARGET
 
 MODELS = ("linear_regression", "elastic_net", "random_forest", "svr")
 ALPHAS = (1.0, 1e-3, 1e-4)
@@ -187,9 +187,21 @@ def _single_model_job(spark, base_dir, model, **kw) -> DataFrame:
     return fit_and_score(d, model, **kw)
 
 
+def _least_squares_terms(train: DataFrame) -> DataFrame:
+    """The terms of least squares on the game number, player, team, place and opponent."""
+    others = [c for c in CATEGORICAL if c != PLAYER]
+    return fit_grouped(grouped_rows(train.withColumn("block", F.lit(0)), [RANKER], others, 1), [[0]]).terms()
+
+
+def _scored(test: DataFrame, terms: DataFrame) -> DataFrame:
+    return predicted(test, terms, CATEGORICAL).select("row_id", F.col(TARGET).alias("label"), "prediction")
+
+
 def linear_regression_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Least-squares predictions for every held-out game (vocabulary over all clean rows)."""
-    return _single_model_job(spark, base_dir, "linear_regression")
+    """Least-squares predictions for every held-out game. Of equally good solutions, the one with the
+    smallest coefficients is taken, so values without training games add nothing."""
+    train, test = splits.sides(clean_rows(spark, base_dir))
+    return _scored(test, _least_squares_terms(train))
 
 
 def elastic_net_job(spark: SparkSession, base_dir: str, alpha: float = 1.0, l1_ratio: float = 0.5) -> DataFrame:
@@ -314,21 +326,15 @@ def tune_random_forest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predict_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score held-out games with a model that was fitted, stored and loaded back.
+    """Score held-out games with a least-squares model that was fitted, stored and loaded back.
 
-    The encoder stages and the fitted least-squares model are saved together as one
-    ``PipelineModel`` in a new folder under the shared work directory, then loaded to score.
+    The model is a table of its terms in a new folder under the shared work directory. It is joined to the
+    games, so neither the vocabulary nor the coefficients of the players pass through the driver.
     """
-    clean = clean_rows(spark, base_dir).withColumn("_train", splits.is_train("before"))
-    labels = encoding.vocabulary_labels(encoding.category_vocabulary(clean))
-    typed = clean.withColumn(RANKER, F.col(RANKER).cast("double")).withColumn("label", F.col("FanDuelPts"))
-    encoder = encoding.vector_encoder(labels, typed)
-    width = 1 + sum(len(v) for v in labels.values())
-    fitted = linear.fit_least_squares(encoder.transform(typed.where("_train")), width)
+    train, test = splits.sides(clean_rows(spark, base_dir))
     path = shared_work_dir(spark, "models", f"least_squares_{uuid.uuid4().hex}")
-    PipelineModel([*encoder.stages, fitted]).write().save(path)
-    loaded = PipelineModel.load(path)
-    return loaded.transform(typed.where(~F.col("_train"))).select("row_id", "label", "prediction")
+    _least_squares_terms(train).write.parquet(path)
+    return _scored(test, spark.read.parquet(path))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from courtcast.ml.grouped import fit_grouped, grouped_rows
+from courtcast.ml.grouped import fit_grouped, grouped_rows, predicted
 from courtcast.operators import history
 from courtcast.plans import comparisons
 from courtcast.plans.cleaning import clean_rows
@@ -101,6 +101,16 @@ def test_fits_use_their_own_columns_and_blocks(clean):
         assert (absolute / n, (squared / n) ** 0.5) == pytest.approx(errors(prediction, test), rel=1e-5)
 
 
+def test_terms_predict_like_a_full_solution(clean):
+    rows = clean.withColumn("block", F.when(F.col("date") < "2014-11-15", 0).otherwise(1))
+    terms = fit_grouped(grouped_rows(rows, ["ranker"], SMALL, 2), [[0]]).terms()
+    plain = rows.toPandas()
+    _, want = fitted(plain[plain["block"] == 0], plain[plain["block"] == 1], ["ranker"], ["player", *SMALL])
+    found = predicted(rows.where("block = 1"), terms, ["player", *SMALL])
+    assert found.columns[-1] == "prediction" and found.where("prediction IS NULL").isEmpty()
+    assert np.sort(found.toPandas()["prediction"]) == pytest.approx(np.sort(want), rel=1e-5, abs=1e-5)
+
+
 def test_trailing_days_match_brute_force(clean):
     rows = clean.toPandas()
     found = history.trailing_days(clean, (1, 10)).select("row_id", "days1", "days10").toPandas().set_index("row_id")

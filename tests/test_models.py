@@ -200,10 +200,7 @@ def test_whole_comparisons(spark, small_dir, job, names):
 
 
 def test_stored_model_predicts_like_a_direct_fit(spark, small_dir):
-    # Indicator blocks are collinear, so the solver iterates; two fits agree to its tolerance only.
-    assert_same_rows(
-        models.predict_job(spark, small_dir), models.linear_regression_job(spark, small_dir), rel=1e-3
-    )
+    assert_same_rows(models.predict_job(spark, small_dir), models.linear_regression_job(spark, small_dir), rel=1e-6)
 
 
 def test_history_model_reaches_the_minimum(spark, small_dir):
