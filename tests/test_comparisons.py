@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtcast.ml.grouped import fit_grouped, grouped_rows, predicted
-from courtcast.operators import history
+from courtcast.operators import cleaning, history
 from courtcast.plans import comparisons
 from courtcast.plans.cleaning import clean_rows
+from courtcast.sources import scan_game_log
+from courtcast.spec import GAME_IDENTITY
 
 SMALL = comparisons.SMALL
 
@@ -152,3 +154,16 @@ def test_history_beats_the_mean(spark, small_dir, medium_dir):
         train, test = rows[rows["date"] < "2014-11-15"], rows[rows["date"] >= "2014-11-15"]
         assert (row.n_train, row.n_test) == (len(train), len(test))
         assert row.rmse < errors(np.full(len(test), train["FanDuelPts"].mean()), test)[1]
+
+
+def test_history_as_known_differs_only_by_late_rows(spark, small_dir):
+    raw = scan_game_log(spark, small_dir)
+    found = {r.history: r for r in comparisons.compare_history_as_known(raw).collect()}
+    assert found["finished"].n_test == found["as_known"].n_test > 0
+    assert found["finished"].changed_rows > 0
+
+    # The same log as if players had one line a day, loaded once on the evening of the game.
+    prompt = cleaning.latest_versions(cleaning.drop_missing_target(raw), ["player", "date"])
+    prompt = prompt.withColumn("ingested_at", F.expr("try_to_date(date, 'yyyy-MM-dd')::timestamp_ntz + INTERVAL 23 HOURS"))
+    a, b = comparisons.compare_history_as_known(prompt).drop("history").collect()
+    assert a.changed_rows == 0 and tuple(a) == pytest.approx(tuple(b), rel=1e-6)
