@@ -83,6 +83,25 @@ def test_forest_is_repeatable_and_importances_sum_to_one(spark, small_design):
     assert table.kept.any() and (table.importance >= 0).all()
 
 
+def test_forest_does_not_depend_on_partitions_or_where_nodes_are_finished(spark, small_design):
+    d = small_design
+    want, *others = (
+        forest.fit_forest(train, num_trees=3, node_rows=rows).transform(d.test).select("row_id", "prediction")
+        for train, rows in ((d.train, 10**6), (d.train.repartition(3), 10**6), (d.train, 50))
+    )
+    for got in others:
+        assert_same_rows(got, want, rel=0)
+
+
+def test_a_deep_tree_learns_its_rows_by_heart():
+    x = np.array([[1.0, 5, -1], [2, 5, 7], [2, 6, 7], [3, 6, -1], [3, 6, 8]])
+    label = np.array([10.0, 500, 90, 4000, 7])
+    nodes, gain, _ = forest.grow(x, label, np.ones(5), np.zeros(5, int), np.array([0]), 1, 30)
+    at = nodes.reached(x, np.zeros(5, int), 1)
+    assert (nodes.leaf[at] / forest.FRACTION == label).all()
+    assert gain.sum() == pytest.approx(((label - label.mean()) ** 2).sum())
+
+
 def test_features_are_reduced_to_the_kept_slots(spark, odd_dir):
     clean = clean_rows(spark, odd_dir)
     vocabulary = encoding.category_vocabulary(clean)
