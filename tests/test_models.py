@@ -93,6 +93,19 @@ def test_forest_does_not_depend_on_partitions_or_where_nodes_are_finished(spark,
         assert_same_rows(got, want, rel=0)
 
 
+def test_trees_that_fit_in_a_task_need_no_pass_for_each_level(spark):
+    # Each split parts one slot from the rest, so the largest node shrinks slowly.
+    slot = "CASE WHEN id % 200 < 25 THEN id % 200 END"
+    train = spark.range(150_000).selectExpr("id AS row_id", f"{slot} AS slot", f"coalesce({slot}, 0) * 1000D AS label")
+    spark.sparkContext.setJobGroup("lopsided trees", "a forest of lopsided trees")
+    try:
+        model = forest.fit_forest(train, num_trees=2, numeric=(), slots=("slot",))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("lopsided trees")) <= 15
+    assert model.transform(train).where("abs(prediction - label) > 1e-2").isEmpty()
+
+
 def test_a_deep_tree_learns_its_rows_by_heart():
     x = np.array([[1.0, 5, -1], [2, 5, 7], [2, 6, 7], [3, 6, -1], [3, 6, 8]])
     label = np.array([10.0, 500, 90, 4000, 7])
