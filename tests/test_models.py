@@ -207,6 +207,12 @@ def test_svr_is_seeded_and_repeatable(small_design):
     assert np.allclose(a.coef, b.coef) and a.intercept == b.intercept
 
 
+def test_svr_settles_in_few_passes(small_design):
+    d = small_design
+    fitted = svr.fit_svr(d.train, d.width, d.numeric, d.slots)
+    assert fitted.converged and fitted.iterations <= 15
+
+
 def test_alpha_sweep_shows_the_default_predicting_the_mean(spark, small_dir):
     rows = {r.alpha: r for r in models.elastic_net_alpha_sweep_job(spark, small_dir).collect()}
     assert set(rows) == set(models.ALPHAS)
