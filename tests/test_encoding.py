@@ -109,3 +109,19 @@ def test_levels_with_a_common_start_are_numbered_by_many_tasks(spark):
     got = found.where("source_col = 'player'").orderBy("level").select("level_idx").collect()
     assert [r.level_idx for r in got] == list(range(20_000))
     assert [tuple(r) for r in found.where("source_col <> 'player'").collect()] == [("team_id", "T", 0)]
+
+
+def test_rows_of_a_frequent_level_are_spread_over_tasks(spark):
+    games = spark.range(4000).selectExpr("id AS row_id", "'Team Totals' AS player")
+    vocabulary = encoding.category_vocabulary(games, ("player",))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = encoding.one_hot_sparse(games, vocabulary, ("player",))
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 4000 and max(sizes) < 3000
