@@ -52,6 +52,29 @@ def test_least_squares_reaches_the_minimum(small_design):
     assert abs(np.sqrt(np.mean((pred - y) ** 2)) - best) <= 1e-6 * best
 
 
+def test_least_squares_is_exact_for_thousands_of_players(spark):
+    """Each player's score is the player's number plus twice the game number."""
+    players = 5000
+    day = F.when(F.col("id") < 2 * players, F.lit("2014-01-01")).otherwise(F.lit("2015-01-01"))
+    number = (F.col("id") % players).cast("double")
+    clean = spark.range(3 * players).select(
+        F.col("id").alias("row_id"),
+        day.cast("date").cast("timestamp_ntz").alias("date"),
+        number.cast("string").alias("player"),
+        *[F.lit("A").alias(c) for c in ("team_id", "game_location", "opp_id")],
+        (F.col("id") % 7).alias("ranker"),
+        (number + 2 * (F.col("id") % 7)).alias("FanDuelPts"),
+    )
+    d = models.design(clean, "all", "before")
+    try:
+        assert d.width > 4096
+        scored = models.fit_and_score(d, "linear_regression").toPandas()
+    finally:
+        d.release()
+    assert len(scored) == players
+    assert abs(scored["label"] - scored["prediction"]).max() < 1e-6
+
+
 @pytest.mark.parametrize("alpha", [1.0, 1e-3, 1e-4])
 def test_elastic_net_meets_the_optimality_conditions(small_design, alpha):
     d = small_design
