@@ -230,6 +230,17 @@ def test_svr_is_seeded_and_repeatable(small_design):
     assert np.allclose(a.coef, b.coef) and a.intercept == b.intercept
 
 
+def test_kernel_features_come_a_few_rows_at_a_time():
+    numbers, slots = np.arange(2500.0)[:, None] % 7, np.arange(5000).reshape(-1, 2) % 11 - 1
+    fmap = svr.RandomFourierMap(0.1, 16, 3)
+    parts = [(rows, piece.copy()) for rows, piece in fmap.pieces(numbers, slots)]
+    assert [len(piece) for _, piece in parts] == [1000, 1000, 500]
+    shift = np.random.default_rng(3).uniform(0, 2 * np.pi, 16)
+    angle = numbers @ fmap.weights([0]) + fmap.weights(slots[:, 0]) + fmap.weights(slots[:, 1]) + shift
+    for rows, piece in parts:
+        np.testing.assert_allclose(piece, np.sqrt(2 / 16) * np.cos(angle[rows]), atol=1e-5)
+
+
 def test_svr_settles_in_few_passes(small_design):
     d = small_design
     fitted = svr.fit_svr(d.train, d.width, d.numeric, d.slots)
