@@ -162,6 +162,13 @@ def test_smoothed_forecasts_match_a_plain_loop(spark, odd_dir, hot_rows):
         assert r.forecasts == (want[r.row_id] and pytest.approx(want[r.row_id], abs=1e-9))
 
 
+def test_series_of_many_players_are_smoothed_together():
+    scores, first = np.array([1.0, 2.0, 4.0, 5.0, 6.0, 8.0]), np.array([0, 3, 4])
+    before, after = smoothing._levels(scores, first, np.array([[np.nan], [3.0], [np.nan]]), np.array([0.5]))
+    np.testing.assert_array_equal(before[:, 0], [np.nan, 1.0, 1.5, 3.0, np.nan, 6.0])
+    np.testing.assert_array_equal(after[:, 0], [2.75, 4.0, 7.0])
+
+
 def test_each_player_has_the_weight_that_did_best(spark, small_dir):
     clean = clean_rows(spark, small_dir)
     series = smoothing.smoothed_forecasts(clean).where("date < '2014-11-15' AND forecasts IS NOT NULL").toPandas()
